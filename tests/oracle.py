@@ -21,7 +21,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _plain(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, np.datetime64) and np.isnat(v):
         return None
