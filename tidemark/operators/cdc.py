@@ -29,20 +29,23 @@ def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def latest_per_key(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row whose ``order`` tuple is greatest.
+def latest_per_key(df: DataFrame, keys, order: Sequence[Column], pick: str = "max") -> DataFrame:
+    """One row per key: the row whose ``order`` tuple is greatest (or least,
+    with ``pick="min"``).
 
     The remaining columns follow as a deterministic tie-break, so copies that
     differ only in columns outside ``order`` still give one stable winner.
+    The choice is an aggregation, so partial winners combine map-side.
     """
     keys = _names(keys)
     rest = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in rest])
     orderable = [c for c in rest if _orderable(df, c)]
     ordering = F.struct(*order, *[F.col(c) for c in orderable])
+    chooser = F.max_by if pick == "max" else F.min_by
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(packed, ordering).alias(_WIN))
+        .agg(chooser(packed, ordering).alias(_WIN))
         .select(*keys, *[F.col(f"{_WIN}.{c}").alias(c) for c in rest])
     )
 

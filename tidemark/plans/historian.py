@@ -30,19 +30,25 @@ SERIES_COLUMNS = ("tag_webid", "timestamp", "value", "state", "good", "questiona
                   "substituted", "annotated", "units", "ingestion_timestamp")
 
 
-def typed_series(raw: DataFrame) -> DataFrame:
-    """Raw reads to the typed series table: one row per (tag, timestamp).
+SERIES_ORDER = ("ingestion_timestamp", "value")
 
-    Rows without a timestamp are dropped.  The greatest ingestion time wins,
-    then the greater value text (null lowest).  ``value`` is the number or
-    null, ``state`` the text of a non-numeric value; a null ``good`` means
-    good and other null flags mean false; units are trimmed, blank as null.
-    """
+
+def latest_reads(raw: DataFrame) -> DataFrame:
+    """One raw read per (tag, timestamp): the greatest ingestion time wins, then
+    the greater value text (null lowest).  Rows without a timestamp are dropped."""
     kept = raw.filter(F.col(TIME).isNotNull())
-    order = [F.col("ingestion_timestamp"), F.col("value")]
-    winners = latest_per_key(kept, [KEY, TIME], order)
+    return latest_per_key(kept, [KEY, TIME], [F.col(c) for c in SERIES_ORDER])
+
+
+def series_columns(reads: DataFrame) -> DataFrame:
+    """Winning raw reads to series columns.
+
+    ``value`` is the number or null, ``state`` the text of a non-numeric value;
+    a null ``good`` means good and other null flags mean false; units are
+    trimmed, blank as null.
+    """
     num = to_double("value")
-    return winners.select(
+    return reads.select(
         KEY, TIME, num.alias("value"),
         F.when(num.isNull(), F.col("value")).alias("state"),
         F.coalesce("good", F.lit(True)).alias("good"),
@@ -53,6 +59,11 @@ def typed_series(raw: DataFrame) -> DataFrame:
         "ingestion_timestamp")
 
 
+def typed_series(raw: DataFrame) -> DataFrame:
+    """Raw reads to the typed series table: one row per (tag, timestamp)."""
+    return series_columns(latest_reads(raw))
+
+
 def good_points(series: DataFrame) -> DataFrame:
     """Numeric points whose quality is good."""
     return series.filter(F.col("value").isNotNull() & F.col("good"))

@@ -80,6 +80,11 @@ def _first_line_per_event(ok: DataFrame) -> DataFrame:
 def parsed_events(raw: DataFrame) -> DataFrame:
     """The typed, de-duplicated event table with custom properties as a map."""
     ok = classify_lines(raw).filter(F.col("status") == "ok")
+    return _first_line_per_event(extract_events(ok))
+
+
+def extract_events(ok: DataFrame) -> DataFrame:
+    """Typed columns of well-formed lines (``classify_lines`` status 'ok')."""
     v = F.col("v")
     props = F.try_variant_get(v, "$.properties", "map<string,variant>")
     custom = F.transform_values(
@@ -107,7 +112,7 @@ def parsed_events(raw: DataFrame) -> DataFrame:
         _prop(v, "revenue", "double").alias("revenue"),
         _prop(v, "engagement_time_msec", "double").alias("engagement_time_msec"),
     )
-    return _first_line_per_event(events)
+    return events
 
 
 INGEST_COLUMNS = ["insert_id", "event", "event_time", "distinct_id", "browser", "os", "country",
