@@ -146,6 +146,7 @@ SELECT CASE WHEN descriptor IS NULL OR trim(descriptor) = '' THEN 'Unknown'
             ELSE split_part(trim(descriptor), ' ', 1) END AS point_type,
        COALESCE(trim(engineering_units), '') AS engineering_units, count(*) AS count_points
 FROM pi_points GROUP BY ALL
+ORDER BY count_points DESC, point_type, engineering_units
 """
 
 ASSET_HIERARCHY = r"""

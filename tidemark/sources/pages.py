@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 PAGE_SCHEMA = ("request_id string, page_index int, url string, params string, status int, "
                "attempts int, body string, error string")
 
@@ -181,7 +183,10 @@ def fetch_children(parents: DataFrame, keys: list[str], url_template: str, trans
         url = F.replace(url, F.lit("{" + k + "}"), F.col(k))
     reqs = parents.select(*keys, rid.alias("request_id"), url.alias("url"),
                           F.lit("{}").alias("params")).dropDuplicates(["request_id"])
-    pages = fetch_pages(reqs, transport, paging, retry, tasks)
+    # Land the raw pages once (in the shared checkpoint folder): both outputs
+    # read them, and a remote API must not be called twice for one run.
+    checkpoint_root(parents.sparkSession)
+    pages = fetch_pages(reqs, transport, paging, retry, tasks).checkpoint()
     stamped = reqs.select("request_id", *keys)
     recs = page_items(pages, items, schema)
     child_fields = [c for c in recs.columns if c not in ("request_id", "page_index")]
