@@ -67,31 +67,48 @@ def _text_value(x: Column) -> Column:
             .otherwise(F.to_json(x)))
 
 
-def _first_line_per_event(ok: DataFrame) -> DataFrame:
-    """One row per insert id (its earliest file and line); rows without an id stay."""
-    with_id = ok.filter(F.col("insert_id").isNotNull())
-    rest = [c for c in ok.columns if c != "insert_id"]
-    first = with_id.groupBy("insert_id").agg(
-        F.min_by(F.struct(*rest), F.struct("file_name", "line_number")).alias("__w")).select(
-        "insert_id", *[F.col(f"__w.{c}").alias(c) for c in rest])
-    return first.unionByName(ok.filter(F.col("insert_id").isNull()))
+def _first_line_per_event(lines: DataFrame) -> DataFrame:
+    """One row per insert id (its earliest file and line) among well-formed
+    lines; a well-formed line without an id is its own event.
+
+    Lines of every status go through one aggregation keyed so that only
+    well-formed lines share keys, and the status filter runs after it.  A
+    filter before the aggregation would be pushed into the scan with the
+    JSON parse inlined into each of its conditions, parsing every line
+    several times.
+    """
+    pos = F.concat(F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))
+    key = F.when(F.col("status") == "ok", F.coalesce(F.concat(F.lit("id:"), F.col("insert_id")),
+                                                     F.concat(F.lit("line:"), pos))).otherwise(
+        F.concat(F.lit("skip:"), pos))
+    rest = [c for c in lines.columns if c != "status"]
+    first = lines.withColumn("__key", key).groupBy("__key").agg(
+        F.min_by(F.struct("status", *rest), F.struct("file_name", "line_number")).alias("__w"))
+    return first.select("__w.*").filter(F.col("status") == "ok").drop("status")
+
 
+def parsed_events(raw: DataFrame, columns=None) -> DataFrame:
+    """The typed, de-duplicated event table with custom properties as a map.
 
-def parsed_events(raw: DataFrame) -> DataFrame:
-    """The typed, de-duplicated event table with custom properties as a map."""
-    ok = classify_lines(raw).filter(F.col("status") == "ok")
-    return _first_line_per_event(extract_events(ok))
+    ``columns`` restricts the extracted columns before de-duplication, so
+    fields a job never reads are never built or shuffled.
+    """
+    events = extract_events(classify_lines(raw))
+    if columns is not None:
+        keep = list(dict.fromkeys(["insert_id", "file_name", "line_number", "status", *columns]))
+        events = events.select(*keep)
+    return _first_line_per_event(events)
 
 
-def extract_events(ok: DataFrame) -> DataFrame:
-    """Typed columns of well-formed lines (``classify_lines`` status 'ok')."""
+def extract_events(lines: DataFrame) -> DataFrame:
+    """Typed columns of classified lines (meaningful where status is 'ok')."""
     v = F.col("v")
     props = F.try_variant_get(v, "$.properties", "map<string,variant>")
     custom = F.transform_values(
         F.map_filter(props, lambda k, _: ~k.isin(*LIFTED)), lambda _, x: _text_value(x))
     secs = F.try_variant_get(v, "$.properties.time", "decimal(38,6)")
-    events = ok.select(
-        "file_name", "line_number",
+    events = lines.select(
+        "file_name", "line_number", "status",
         _prop(v, "$insert_id").alias("insert_id"),
         F.variant_get(v, "$.event", "string").alias("event"),
         F.timestamp_micros((secs * 1_000_000).cast("long")).alias("event_time"),
@@ -121,7 +138,7 @@ INGEST_COLUMNS = ["insert_id", "event", "event_time", "distinct_id", "browser",
 
 def product_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The typed event table: one row per insert id."""
-    return parsed_events(read_table(spark, root, "product_events")).select(*INGEST_COLUMNS)
+    return parsed_events(read_table(spark, root, "product_events"), INGEST_COLUMNS).select(*INGEST_COLUMNS)
 
 
 def line_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +164,13 @@ def url_path(c) -> Column:
                   F.when(path == "", F.lit("/")).otherwise(path))
 
 
+# Columns of the parsed event table that the reports read.
+REPORT_SOURCE_COLUMNS = ("event", "event_time", "distinct_id", "session_id", "country", "browser", "os",
+                         "current_url", "utm_source", "utm_medium", "device_category", "language",
+                         "page_title", "item_id", "item_name", "promotion_name", "quantity", "revenue",
+                         "engagement_time_msec")
+
+
 def report_events(events: DataFrame) -> DataFrame:
     """Events in report form: lower-case name, UTC date, user and session."""
     return events.select(
@@ -201,7 +225,7 @@ def _events(spark: SparkSession, root: str, lines_filter: Column | None = None)
     raw = read_table(spark, root, "product_events")
     if lines_filter is not None:
         raw = raw.filter(lines_filter)
-    return report_events(parsed_events(raw))
+    return report_events(parsed_events(raw, REPORT_SOURCE_COLUMNS))
 
 
 def traffic(ev: DataFrame) -> DataFrame:
@@ -443,9 +467,9 @@ def snake_key(c) -> Column:
 def custom_property_key_names(spark: SparkSession, root: str) -> DataFrame:
     """Every property key with its snake-case column name and a collision flag."""
     lines = classify_lines(read_table(spark, root, "product_events"))
-    objs = lines.filter(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
-    keys = objs.select(F.explode(F.map_keys(F.try_variant_get(
-        "v", "$.properties", "map<string,variant>"))).alias("key")).distinct()
+    is_obj = F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
+    props = F.when(is_obj, F.try_variant_get("v", "$.properties", "map<string,variant>"))
+    keys = lines.select(F.explode(F.map_keys(props)).alias("key")).distinct()
     named = keys.withColumn("snake_key", snake_key("key"))
     counts = named.groupBy("snake_key").agg(F.count(F.lit(1)).alias("__n"))
     return named.join(counts, "snake_key").select(

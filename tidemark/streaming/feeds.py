@@ -77,7 +77,7 @@ def series_from_state(spark: SparkSession, target: str) -> DataFrame:
 
 def _events_prepare(batch: DataFrame):
     lines = product_events.classify_lines(batch)
-    ok = product_events.extract_events(lines.filter(F.col("status") == "ok"))
+    ok = product_events.extract_events(lines).filter(F.col("status") == "ok").drop("status")
     keyed = ok.withColumn("event_key", F.coalesce(
         F.concat(F.lit("id:"), F.col("insert_id")),
         F.concat(F.lit("line:"), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))))
