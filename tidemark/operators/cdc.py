@@ -29,16 +29,29 @@ def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def latest_per_key(df: DataFrame, keys, order: Sequence[Column], pick: str = "max") -> DataFrame:
+def latest_per_key(df: DataFrame, keys, order: Sequence[Column], pick: str = "max",
+                   method: str = "aggregate") -> DataFrame:
     """One row per key: the row whose ``order`` tuple is greatest (or least,
     with ``pick="min"``).
 
     The remaining columns follow as a deterministic tie-break, so copies that
     differ only in columns outside ``order`` still give one stable winner.
-    The choice is an aggregation, so partial winners combine map-side.
+
+    ``method="aggregate"`` chooses with ``max_by``: partial winners combine
+    map-side, so a key with very many rows never lands whole in one task.
+    ``method="window"`` ranks rows in a window per key instead; it skips the
+    map-side sort and suits keys that are nearly unique (a timestamp or an
+    event id in the key), where partial aggregation reduces nothing.
     """
     keys = _names(keys)
     rest = [c for c in df.columns if c not in keys]
+    if method == "window":
+        orderable = [c for c in rest if _orderable(df, c)]
+        ordering = [*order, *[F.col(c) for c in orderable]]
+        ordering = [o.desc_nulls_last() if pick == "max" else o.asc_nulls_first() for o in ordering]
+        w = Window.partitionBy(*keys).orderBy(*ordering)
+        return df.withColumn("__rank", F.row_number().over(w)).filter(
+            F.col("__rank") == 1).drop("__rank")
     packed = F.struct(*[F.col(c) for c in rest])
     orderable = [c for c in rest if _orderable(df, c)]
     ordering = F.struct(*order, *[F.col(c) for c in orderable])

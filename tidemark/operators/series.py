@@ -45,6 +45,13 @@ def with_neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
 
     ``t`` is the point time in microseconds.  Times must be unique per key.
     """
+    return _neighbors(points, key, time, carry, bucket_us)[0]
+
+
+def _neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
+               bucket_us: int = DAY_US) -> tuple[DataFrame, DataFrame]:
+    """``with_neighbors`` plus the per-bucket edge summary
+    (key, __b, __first, __last) it was built from."""
     pt = F.struct(micros(time).alias("t"), *[F.col(c) for c in carry])
     staged = points.withColumn("__pt", pt).withColumn(
         "__b", F.floor(F.col("__pt.t") / F.lit(bucket_us)))
@@ -53,18 +60,19 @@ def with_neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
         "__lead", F.lead("__pt").over(inner))
     # Edge carry: the last point of the previous non-empty bucket and the
     # first point of the next one.
-    edges = staged.groupBy(key, "__b").agg(
+    summary = staged.groupBy(key, "__b").agg(
         F.min("__pt").alias("__first"), F.max("__pt").alias("__last"))
     across = Window.partitionBy(key).orderBy("__b")
-    edges = edges.select(
+    edges = summary.select(
         key, "__b",
         F.lag("__last").over(across).alias("__carry_prev"),
         F.lead("__first").over(across).alias("__carry_next"),
     )
     out = staged.join(edges, [key, "__b"])
-    return out.withColumn("prev", F.coalesce("__lag", "__carry_prev")).withColumn(
+    out = out.withColumn("prev", F.coalesce("__lag", "__carry_prev")).withColumn(
         "next", F.coalesce("__lead", "__carry_next")).drop(
         "__pt", "__b", "__lag", "__lead", "__carry_prev", "__carry_next")
+    return out, summary
 
 
 def segments(points: DataFrame, key: str, time: str, value: str,
@@ -74,15 +82,25 @@ def segments(points: DataFrame, key: str, time: str, value: str,
     t0 and t1 are microseconds.  ``step`` names a boolean column: true holds
     v0 until t1 instead of interpolating.
     """
+    return _segments(points, key, time, value, step, bucket_us)[0]
+
+
+def _segments(points: DataFrame, key: str, time: str, value: str, step: str | None = None,
+              bucket_us: int = DAY_US) -> tuple[DataFrame, DataFrame]:
+    """``segments`` plus each series' first time and last (t, value)."""
     carry = [value] + ([step] if step else [])
-    nb = with_neighbors(points, key, time, carry, bucket_us)
+    nb, summary = _neighbors(points, key, time, carry, bucket_us)
+    span = summary.groupBy(key).agg(F.min(F.col("__first.t")).alias("__first"),
+                                    F.max("__last").alias("__lastpt")).select(
+        key, "__first", F.struct(F.col("__lastpt.t").alias("t"),
+                                 F.col(f"__lastpt.{value}").alias("v")).alias("__last"))
     seg = nb.filter(F.col("next").isNotNull()).select(
         key,
         micros(time).alias("t0"), F.col(value).alias("v0"),
         F.col("next.t").alias("t1"), F.col(f"next.{value}").alias("v1"),
         (F.coalesce(F.col(step), F.lit(False)) if step else F.lit(False)).alias("is_step"),
     )
-    return seg
+    return seg, span
 
 
 def value_in_segment(t: Column) -> Column:
@@ -112,7 +130,7 @@ def grid_values(points: DataFrame, key: str, time: str, value: str, start: dt.da
     """
     s_us, e_us, d_us = instant_us(start), instant_us(end), int(every.total_seconds() * MICROS)
     n = (e_us - s_us) // d_us + 1
-    seg = segments(points, key, time, value, step)
+    seg, span = _segments(points, key, time, value, step)
     # Instants k with t0 <= s + k*d < t1.
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("t0") - s_us) / F.lit(d_us)))
     k_hi = F.least(F.lit(n - 1), F.ceil((F.col("t1") - s_us) / F.lit(d_us)) - 1)
@@ -121,10 +139,8 @@ def grid_values(points: DataFrame, key: str, time: str, value: str, start: dt.da
     inside = inside.select(
         key, F.col("__k"),
         value_in_segment(F.lit(s_us) + F.col("__k") * d_us).alias(value))
-    # Instants before the first point, at or after the last point.
-    span = points.groupBy(key).agg(
-        F.min(micros(time)).alias("__first"),
-        F.max_by(F.struct(micros(time).alias("t"), F.col(value).alias("v")), F.col(time)).alias("__last"))
+    # Instants before the first point, at or after the last point; the span
+    # of each series comes from the neighbour summary, not another pass.
     last_t = F.col("__last.t")
     first_k = F.ceil((F.col("__first") - s_us) / F.lit(d_us))  # first instant >= first point
     at_last = (last_t - s_us) % d_us == 0

@@ -37,7 +37,9 @@ def latest_reads(raw: DataFrame) -> DataFrame:
     """One raw read per (tag, timestamp): the greatest ingestion time wins, then
     the greater value text (null lowest).  Rows without a timestamp are dropped."""
     kept = raw.filter(F.col(TIME).isNotNull())
-    return latest_per_key(kept, [KEY, TIME], [F.col(c) for c in SERIES_ORDER])
+    # (tag, timestamp) is nearly unique, so a window per key beats a map-side
+    # partial aggregation that would reduce nothing.
+    return latest_per_key(kept, [KEY, TIME], [F.col(c) for c in SERIES_ORDER], method="window")
 
 
 def series_columns(reads: DataFrame) -> DataFrame:

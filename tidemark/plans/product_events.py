@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import restate
 from tidemark.operators.quality import json_paths, schema_drift
 from tidemark.operators.relate import broadcast_if_small
@@ -71,20 +72,20 @@ def _first_line_per_event(lines: DataFrame) -> DataFrame:
     """One row per insert id (its earliest file and line) among well-formed
     lines; a well-formed line without an id is its own event.
 
-    Lines of every status go through one aggregation keyed so that only
+    Lines of every status go through one ranking keyed so that only
     well-formed lines share keys, and the status filter runs after it.  A
-    filter before the aggregation would be pushed into the scan with the
-    JSON parse inlined into each of its conditions, parsing every line
-    several times.
+    filter before it would be pushed into the scan with the JSON parse
+    inlined into each of its conditions, parsing every line several times.
+    Keys are nearly unique (re-sent lines only), so a window per key is used
+    rather than a map-side aggregation.
     """
     pos = F.concat(F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))
     key = F.when(F.col("status") == "ok", F.coalesce(F.concat(F.lit("id:"), F.col("insert_id")),
                                                      F.concat(F.lit("line:"), pos))).otherwise(
         F.concat(F.lit("skip:"), pos))
-    rest = [c for c in lines.columns if c != "status"]
-    first = lines.withColumn("__key", key).groupBy("__key").agg(
-        F.min_by(F.struct("status", *rest), F.struct("file_name", "line_number")).alias("__w"))
-    return first.select("__w.*").filter(F.col("status") == "ok").drop("status")
+    first = latest_per_key(lines.withColumn("__key", key), ["__key"],
+                           [F.col("file_name"), F.col("line_number")], pick="min", method="window")
+    return first.filter(F.col("status") == "ok").drop("status", "__key")
 
 
 def parsed_events(raw: DataFrame, columns=None) -> DataFrame:
