@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 DAY_US = 86_400 * MICROS
+HOUR_US = 3_600 * MICROS
+# Time bucket of the neighbour windows: a hot series is split into hours, so
+# no window partition holds more than one hour of one series.
+BUCKET_US = HOUR_US
 
 
 def micros(c) -> Column:
@@ -40,7 +44,7 @@ def _us_to_ts(c: Column) -> Column:
 
 
 def with_neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
-                   bucket_us: int = DAY_US) -> DataFrame:
+                   bucket_us: int = BUCKET_US) -> DataFrame:
     """Add ``prev`` and ``next``: structs (t, *carry) of the adjacent points.
 
     ``t`` is the point time in microseconds.  Times must be unique per key.
@@ -49,7 +53,7 @@ def with_neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
 
 
 def _neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
-               bucket_us: int = DAY_US) -> tuple[DataFrame, DataFrame]:
+               bucket_us: int = BUCKET_US) -> tuple[DataFrame, DataFrame]:
     """``with_neighbors`` plus the per-bucket edge summary
     (key, __b, __first, __last) it was built from."""
     pt = F.struct(micros(time).alias("t"), *[F.col(c) for c in carry])
@@ -76,7 +80,7 @@ def _neighbors(points: DataFrame, key: str, time: str, carry: Sequence[str],
 
 
 def segments(points: DataFrame, key: str, time: str, value: str,
-             step: str | None = None, bucket_us: int = DAY_US) -> DataFrame:
+             step: str | None = None, bucket_us: int = BUCKET_US) -> DataFrame:
     """One row per pair of consecutive points: (key, t0, v0, t1, v1, is_step).
 
     t0 and t1 are microseconds.  ``step`` names a boolean column: true holds
@@ -86,7 +90,7 @@ def segments(points: DataFrame, key: str, time: str, value: str,
 
 
 def _segments(points: DataFrame, key: str, time: str, value: str, step: str | None = None,
-              bucket_us: int = DAY_US) -> tuple[DataFrame, DataFrame]:
+              bucket_us: int = BUCKET_US) -> tuple[DataFrame, DataFrame]:
     """``segments`` plus each series' first time and last (t, value)."""
     carry = [value] + ([step] if step else [])
     nb, summary = _neighbors(points, key, time, carry, bucket_us)
@@ -243,7 +247,7 @@ def latest(points: DataFrame, key: str, time: str, carry: Sequence[str]) -> Data
 
 
 def asof_backward(probes: DataFrame, points: DataFrame, key: str, probe_time: str,
-                  point_time: str, carry: Sequence[str], bucket_us: int = DAY_US) -> DataFrame:
+                  point_time: str, carry: Sequence[str], bucket_us: int = BUCKET_US) -> DataFrame:
     """As-of join: for each probe row the point of its series with the greatest
     time at or before the probe time.  Adds ``point_time`` and ``carry``
     columns (null when no point precedes the probe).
