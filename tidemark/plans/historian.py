@@ -66,6 +66,28 @@ def typed_series(raw: DataFrame) -> DataFrame:
     return series_columns(latest_reads(raw))
 
 
+def to_measurements(streams: DataFrame, payload: str = "payload",
+                    ingested: str = "ingestion_timestamp") -> DataFrame:
+    """Nested tag streams (``{"WebId", "Items": [{"Timestamp", "Value",
+    "Good", "Questionable", "Substituted", "Annotated", "UnitsAbbreviation"}]}``)
+    to raw read rows: one per item with a timestamp.  A digital-state value
+    (an object with a ``Name``) keeps its name as the value text."""
+    schema = ("struct<WebId: string, Items: array<struct<Timestamp: string, Value: string, "
+              "Good: string, Questionable: string, Substituted: string, Annotated: string, "
+              "UnitsAbbreviation: string>>>")
+    doc = F.from_json(payload, schema)
+    items = streams.select(doc["WebId"].alias(KEY), F.col(ingested).alias("ingestion_timestamp"),
+                           F.explode(doc["Items"]).alias("i"))
+    value = F.coalesce(F.get_json_object(F.col("i.Value"), "$.Name"), F.col("i.Value"))
+    from tidemark.functions.coerce import to_bool, utc_instant
+    return items.select(
+        KEY, utc_instant(F.col("i.Timestamp")).alias(TIME), value.alias("value"),
+        to_bool(F.col("i.Good"), None).alias("good"), to_bool(F.col("i.Questionable"), None).alias("questionable"),
+        to_bool(F.col("i.Substituted"), None).alias("substituted"),
+        to_bool(F.col("i.Annotated"), None).alias("annotated"),
+        F.col("i.UnitsAbbreviation").alias("units"), "ingestion_timestamp").filter(F.col(TIME).isNotNull())
+
+
 def good_points(series: DataFrame) -> DataFrame:
     """Numeric points whose quality is good."""
     return series.filter(F.col("value").isNotNull() & F.col("good"))

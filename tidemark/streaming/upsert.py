@@ -105,3 +105,18 @@ def current_rows(spark: SparkSession, target: str, is_delete: str | None = None)
     if is_delete:
         df = df.filter(~F.coalesce(F.col(is_delete), F.lit(False)))
     return df
+
+
+def append_stream(rows: DataFrame, target: str, checkpoint: str, partition_by: Sequence[str] = (),
+                  available_now: bool = True) -> StreamingQuery:
+    """Append every row of a stream to Parquet files, with no key logic.
+
+    The file sink records committed files in its own log, so a restarted or
+    replayed batch does not add rows twice.
+    """
+    writer = rows.writeStream.format("parquet").option("path", target).option(
+        "checkpointLocation", checkpoint).outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
