@@ -73,10 +73,28 @@ def _same(a, b, tol):
     return a == b
 
 
-def assert_matches(df, root: str, sql: str, tol: float = 1e-6, ordered: bool = False) -> None:
-    """Row sets (or sequences, when ``ordered``) of ``df`` and ``sql`` agree."""
+def _as_json(v):
+    """Text holding a JSON value, compared by its parsed content."""
+    import json
+    if v is None:
+        return None
+    try:
+        return json.dumps(json.loads(v), sort_keys=True)
+    except (TypeError, ValueError):
+        return v
+
+
+def assert_matches(df, root: str, sql: str, tol: float = 1e-6, ordered: bool = False,
+                   json_columns: tuple = ()) -> None:
+    """Row sets (or sequences, when ``ordered``) of ``df`` and ``sql`` agree.
+
+    ``json_columns`` hold JSON text and are compared by parsed content.
+    """
     got_pdf = df.toPandas()
     want_pdf = duck(root, sql)
+    for c in json_columns:
+        got_pdf[c] = got_pdf[c].map(_as_json)
+        want_pdf[c] = want_pdf[c].map(_as_json)
     assert list(got_pdf.columns) == list(want_pdf.columns), (
         f"columns differ: {list(got_pdf.columns)} vs {list(want_pdf.columns)}")
     got, want = _frame(got_pdf), _frame(want_pdf)

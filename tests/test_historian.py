@@ -22,6 +22,7 @@ CASES = [
     ("event_frame_references", Q.EVENT_FRAME_REFERENCES),
     ("event_frame_tag_statistics", Q.EVENT_FRAME_TAG_STATISTICS),
     ("tag_recorded_at_frame_start", Q.TAG_RECORDED_AT_FRAME_START),
+    ("event_frame_attribute_paths", Q.EVENT_FRAME_ATTRIBUTE_PATHS),
 ]
 
 
@@ -30,6 +31,32 @@ def test_matches_reference_sql(spark, root, name, sql):
     assert_matches(getattr(H, name)(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_attribute_rows_match_by_parsed_content(spark, request, which):
+    where = request.getfixturevalue(which)
+    assert_matches(H.event_frame_attribute_rows(spark, where), where, Q.EVENT_FRAME_ATTRIBUTE_ROWS,
+                   json_columns=("value",))
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, name, sql):
     assert_matches(getattr(H, name)(spark, odd_root), odd_root, sql)
+
+
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_approximate_quantiles_lie_within_one_percent_of_rank(spark, request, which):
+    import math
+
+    from tests.oracle import duck
+    where = request.getfixturevalue(which)
+    got = {r.tag_webid: r for r in H.tag_value_quantiles_approx(spark, where).collect()}
+    pts = duck(where, "WITH" + Q._GOOD_POINTS + " SELECT tag_webid, value FROM pts")
+    for tag, grp in pts.groupby("tag_webid"):
+        vals = sorted(grp["value"])
+        n = len(vals)
+        r = got[tag]
+        assert r.point_count == n
+        for q, approx in ((0.5, r.approx_median), (0.95, r.approx_p95)):
+            lo = max(0, math.floor(q * n - 0.01 * n) - 1)
+            hi = min(n - 1, math.ceil(q * n + 0.01 * n))
+            assert vals[lo] <= approx <= vals[hi]

@@ -207,3 +207,23 @@ probes AS (
 SELECT q.event_frame_webid, q.tag_webid, q.probe_time, p.ts AS point_time, p.value
 FROM probes q ASOF LEFT JOIN pts p ON q.tag_webid = p.tag_webid AND q.probe_time >= p.ts
 """
+
+EVENT_FRAME_ATTRIBUTE_ROWS = "WITH" + _FRAMES + r"""
+SELECT f.event_frame_webid, j.key AS attribute,
+       CASE WHEN j.type = 'VARCHAR' THEN json_extract_string(j.value, '$')
+            WHEN j.type = 'NULL' THEN ''
+            ELSE CAST(j.value AS VARCHAR) END AS value
+FROM frames f, json_each(f.attributes) j
+WHERE json_valid(f.attributes) AND json_type(f.attributes) = 'OBJECT'
+"""
+
+EVENT_FRAME_ATTRIBUTE_PATHS = "WITH" + _FRAMES + r"""
+SELECT event_frame_webid,
+  CASE WHEN json_type(attributes, '$.Batch.id') = 'VARCHAR' THEN json_extract_string(attributes, '$.Batch.id') END AS batch_id,
+  CASE WHEN json_type(attributes, '$.Batch.yield') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT')
+       THEN CAST(json_extract(attributes, '$.Batch.yield') AS DOUBLE) END AS batch_yield,
+  CASE WHEN json_type(attributes, '$."Peak Value"') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT')
+       THEN CAST(json_extract(attributes, '$."Peak Value"') AS DOUBLE) END AS peak_value,
+  CASE WHEN json_type(attributes, '$.Shift') = 'VARCHAR' THEN json_extract_string(attributes, '$.Shift') END AS shift
+FROM frames
+"""
