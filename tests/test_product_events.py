@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.plans import product_events as P
 from tidemark.plans import product_events_sql as Q
@@ -27,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, root, name, sql):
+def test_matches_its_sql(spark, root, name, sql):
     assert_matches(getattr(P, name)(spark, root), root, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, name, sql):
+def test_matches_its_sql_on_odd_rows(spark, odd_root, name, sql):
     assert_matches(getattr(P, name)(spark, odd_root), odd_root, sql)
 
 

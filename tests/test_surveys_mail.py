@@ -20,12 +20,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, root, mod, name, sql):
+def test_matches_its_sql(spark, root, mod, name, sql):
     assert_matches(getattr(mod, name)(spark, root), root, sql)
 
 
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, mod, name, sql):
+def test_matches_its_sql_on_odd_rows(spark, odd_root, mod, name, sql):
     assert_matches(getattr(mod, name)(spark, odd_root), odd_root, sql)
 
 

@@ -12,8 +12,8 @@ Rules, applied recursively from the payload (parsed once as a variant):
   time layouts, base64 or hex bytes); strings keep JSON text for non-text
   values.
 
-``conform`` returns (conformed rows, rejected rows with the error) or fails
-the job on the first error, as chosen.
+``conform`` returns (conformed rows, rejected rows with the error), landing
+the conformed rows once, or fails the job on the first error, as chosen.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.coerce import to_bool, to_bytes, to_date_any, to_double, to_long, to_timestamp_seconds
+from tidemark.session import checkpoint_root
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -71,7 +72,9 @@ def _value(v: Column, dtype: T.DataType, path: str, errors: list) -> Column:
         return F.when(~missing, F.struct(*fields))
     if isinstance(dtype, T.ArrayType):
         arr = F.try_variant_get(v, "$", "array<variant>")
-        elem = lambda x: _value(x, dtype.elementType, f"{path}[]", [])
+
+        def elem(x):
+            return _value(x, dtype.elementType, f"{path}[]", [])
         wrapped = F.array(_value(v, dtype.elementType, f"{path}[]", []))
         is_arr = F.coalesce(_kind(v).startswith("ARRAY"), F.lit(False))
         single = wrapped if dtype.containsNull else F.lit(None).cast(dtype)
@@ -107,8 +110,10 @@ def _field(v: Column, field: T.StructField, path: str, errors: list, guard: Colu
 
 
 def conform_column(c, schema: T.StructType) -> tuple[Column, Column]:
-    """(conformed struct, first error message or null) for a JSON text column."""
-    v = F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """(conformed struct, first error message or null) for a variant column
+    (parse JSON text with ``try_parse_json`` in an earlier projection, so it
+    is parsed once per row)."""
+    v = F.col(c) if isinstance(c, str) else c
     errors: list = [(v.isNull(), F.lit("payload is not JSON"))]
     body = _value(v, schema, "$", errors)
     msg = F.lit(None).cast("string")
@@ -125,12 +130,18 @@ def conform(df: DataFrame, payload: str, schema: T.StructType, on_error: str = "
     ``on_error="fail"`` raises on the first bad row when the result is
     computed and returns (rows, None).
     """
-    body, msg = conform_column(payload, schema)
-    staged = df.select(*keep, body.alias("__body"), msg.alias("error"))
+    parsed = df.select(*keep, payload, F.try_parse_json(payload).alias("__v"))
+    body, msg = conform_column("__v", schema)
+    staged = parsed.select(*keep, payload, body.alias("__body"), msg.alias("error"))
     if on_error == "fail":
         checked = staged.select(*keep, F.when(F.col("error").isNotNull(), F.raise_error(F.col("error")))
                                 .otherwise(F.col("__body")).alias("__body"))
         return checked.select(*keep, "__body.*"), None
+    # Land the conformed rows once in the shared checkpoint folder: both
+    # outputs read them, and a filter on ``error`` pushed below the parse
+    # would re-parse the payload for each of its conditions.
+    checkpoint_root(df.sparkSession)
+    staged = staged.checkpoint()
     good = staged.filter(F.col("error").isNull()).select(*keep, "__body.*")
-    bad = df.select(*keep, F.col(payload), msg.alias("error")).filter(F.col("error").isNotNull())
+    bad = staged.filter(F.col("error").isNotNull()).select(*keep, payload, "error")
     return good, bad

@@ -50,7 +50,11 @@ def _value(element: Column, kind: str) -> Column:
     return text
 
 
-def decode_tags(c, tags: dict[str, tuple[str, str]] = STUDY_TAGS) -> list[Column]:
-    """One column per entry of ``tags`` from a tagged JSON payload column."""
-    m = tag_map(c)
+def decode_tags(tag_map_col, tags: dict[str, tuple[str, str]] = STUDY_TAGS) -> list[Column]:
+    """One column per entry of ``tags`` from a column made by ``tag_map``.
+
+    Select the map in its own projection first, so the payload is parsed
+    once per row rather than once per output column.
+    """
+    m = F.col(tag_map_col) if isinstance(tag_map_col, str) else tag_map_col
     return [_value(m[tag.upper()], kind).alias(name) for name, (tag, kind) in tags.items()]

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.cdc import apply_changes, apply_history, latest_per_key, snapshot_history
+from tidemark.operators.cdc import apply_changes, apply_history, snapshot_history
 
 MODES = ("append", "cdc", "snapshot")
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the chat jobs return."""
+"""DuckDB SQL stating what the chat jobs return."""
 
 _CURRENT = r"""
 m AS (SELECT *, CAST(TRY_CAST(last_modified_at AS TIMESTAMPTZ) AS TIMESTAMP) AS seq,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.coerce import to_bool, to_double, to_timestamp_any, utc_instant
 from tidemark.operators import incremental as W
 from tidemark.operators.cdc import apply_changes, apply_history, split_rejected
+from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
 from tidemark.operators.quality import check_contract, reconcile
 from tidemark.operators.relate import broadcast_if_small
 from tidemark.tables import read_table
@@ -50,6 +51,43 @@ def current_objects(changes: DataFrame) -> DataFrame:
                       F.col("seq").alias("updated_at"), "properties", "associations")
 
 
+# Stored current state: one row per key, deletes kept as tombstones.
+CURRENT_STATE = KeyedState(keys=("object_type", "id"),
+                           order=("seq", "archived", "properties", "associations"))
+
+
+def write_current(raw: DataFrame, target: str, quarantine: str | None = None) -> None:
+    """Apply a batch of raw change rows to the stored current state.
+
+    Rejected rows are appended to ``quarantine`` with their reason.  Any
+    batching of the feed gives the same table as one batch.
+    """
+    accepted, rejected = split_feed(raw)
+    if quarantine is not None:
+        rejected.write.mode("append").parquet(quarantine)
+    merge_batch(accepted, target, CURRENT_STATE)
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The live objects of a stored current state, in the shape of ``crm_objects_current``."""
+    rows = current_rows(spark, target, is_delete="archived")
+    return rows.select(*KEYS, utc_instant("created_at").alias("created_at"),
+                       F.col("seq").alias("updated_at"), "properties", "associations")
+
+
+def build_history(changes: DataFrame) -> DataFrame:
+    """SCD type 2 versions from accepted change rows."""
+    return apply_history(changes, KEYS, "seq", ["properties", "associations"],
+                         is_delete="archived", tiebreak=[F.col(c) for c in TIEBREAK])
+
+
+def write_history(raw: DataFrame, log: str, target: str, batch_id: str) -> None:
+    """Add a batch to the retained change log and rebuild the history of the
+    keys it touches (by bucket); other keys are not rewritten."""
+    accepted, _ = split_feed(raw)
+    rebuild_touched(accepted, log, target, CURRENT_STATE, build_history, batch_id)
+
+
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
     accepted, _ = split_feed(read_table(spark, root, "crm_changes"))
     return accepted
@@ -68,8 +106,7 @@ def crm_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def crm_objects_history(spark: SparkSession, root: str) -> DataFrame:
     """Version history (SCD type 2) with [valid_from, valid_to) intervals."""
-    return apply_history(_accepted(spark, root), KEYS, "seq", ["properties", "associations"],
-                         is_delete="archived", tiebreak=[F.col(c) for c in TIEBREAK])
+    return build_history(_accepted(spark, root))
 
 
 # Field catalogue types that get a typed column; other types stay text.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the CRM jobs return."""
+"""DuckDB SQL stating what the CRM jobs return."""
 
 _ACCEPTED = r"""
 c AS (SELECT *, CAST(TRY_CAST(updated_at AS TIMESTAMPTZ) AS TIMESTAMP) AS seq FROM crm_changes),

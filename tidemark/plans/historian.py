@@ -17,6 +17,7 @@ from tidemark.functions.coerce import blank_to_null, to_double
 from tidemark.operators import series as S
 from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import date_chunks
+from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
 from tidemark.operators.relate import broadcast_if_small, flatten_tree, map_to_rows, references
 from tidemark.session import checkpoint_root
 from tidemark.tables import read_table
@@ -270,6 +271,33 @@ def event_frames_ingest(spark: SparkSession, root: str) -> DataFrame:
         "primary_element_webid", "severity", "ingestion_timestamp")
 
 
+# Stored frames: the latest read of each frame wins.
+FRAME_STATE = KeyedState(keys=(FRAME_KEY,), order=("ingestion_timestamp",))
+
+
+def write_event_frames(raw: DataFrame, frames: str, frames_log: str, references_target: str,
+                       batch_id: str) -> None:
+    """Upsert a batch of frame reads: a frame seen again (for example closed
+    since) replaces its stored row, and its referenced elements are rebuilt."""
+    merge_batch(raw, frames, FRAME_STATE)
+
+    def refs(rows: DataFrame) -> DataFrame:
+        latest = latest_per_key(rows, [FRAME_KEY], [F.col("ingestion_timestamp")])
+        return references(latest, FRAME_KEY, "primary_element_webid", "referenced_element_webids")
+
+    rebuild_touched(raw, frames_log, references_target, FRAME_STATE, refs, batch_id)
+
+
+def read_event_frames(spark: SparkSession, frames: str) -> DataFrame:
+    """Stored frames in the shape of ``event_frames_ingest``."""
+    fr = current_rows(spark, frames)
+    dur = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1_000_000)
+    return fr.select(
+        FRAME_KEY, "name", "template_name", "start_time", "end_time",
+        F.col("end_time").isNull().alias("is_open"), dur.alias("duration_seconds"),
+        "primary_element_webid", "severity", "ingestion_timestamp")
+
+
 def event_frames_in_range(spark: SparkSession, root: str) -> DataFrame:
     """Frames overlapping the analysis week; an open frame is still running."""
     fr = current_frames(spark, root)
@@ -301,8 +329,8 @@ def _typed_at(v, path: str, kind: str):
 
 def event_frame_attribute_paths(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields projected from the attribute JSON by path."""
-    fr = current_frames(spark, root)
-    v = F.try_parse_json("attributes")
+    fr = current_frames(spark, root).select(FRAME_KEY, F.try_parse_json("attributes").alias("__v"))
+    v = F.col("__v")
     return fr.select(
         FRAME_KEY,
         _typed_at(v, "$.Batch.id", "text").alias("batch_id"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the historian jobs return.
+"""DuckDB SQL stating what the historian jobs return.
 
 Each constant is a complete query over the raw tables registered as views
 under their own names; tests compare the Spark jobs with them.

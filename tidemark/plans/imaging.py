@@ -13,14 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.tags import STUDY_TAGS, decode_tags
+from tidemark.functions.tags import STUDY_TAGS, decode_tags, tag_map
 from tidemark.operators.relate import inherit
 from tidemark.sources.files import write_blobs
 
 
 def decode_studies(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Study rows from tagged JSON payloads."""
-    return raw.select(*decode_tags(payload, STUDY_TAGS))
+    return raw.select(tag_map(payload).alias("__tags")).select(*decode_tags("__tags", STUDY_TAGS))
 
 
 def inherit_from_study(children: DataFrame, studies: DataFrame,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import utc_instant
 from tidemark.pipeline import TableSpec, ingest
-from tidemark.plans import historian
 from tidemark.session import scratch_path
 from tidemark.tables import read_table
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the mailbox jobs return."""
+"""DuckDB SQL stating what the mailbox jobs return."""
 
 MAIL_MESSAGE_CHANGES = r"""
 WITH e AS (SELECT mailbox, history_id, 'added' AS change, unnest(messages_added) AS x FROM mail_history

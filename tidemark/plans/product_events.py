@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import restate
 from tidemark.operators.quality import json_paths, schema_drift
-from tidemark.operators.relate import broadcast_if_small
 from tidemark.operators.reports import report
 from tidemark.tables import read_table
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the product-event jobs return."""
+"""DuckDB SQL stating what the product-event jobs return."""
 
 _EVENTS = r"""
 ok AS (SELECT file_name, line_number, line FROM {src}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the survey jobs return."""
+"""DuckDB SQL stating what the survey jobs return."""
 
 _CURRENT = r"""
 s AS (SELECT *, CAST(TRY_CAST(date_modified AS TIMESTAMPTZ) AS TIMESTAMP) AS modified FROM survey_responses),

@@ -16,9 +16,8 @@ from tidemark.functions.coerce import utc_instant
 from tidemark.plans import chat, crm, historian, product_events
 from tidemark.streaming.upsert import KeyedState, current_rows, upsert_stream
 
-CRM_STATE = KeyedState(keys=("object_type", "id"),
-                       order=("seq", "archived", "properties", "associations"))
-CHAT_STATE = KeyedState(keys=("channel_id", "id"), order=("seq", "is_delete", "body_content"))
+CRM_STATE = crm.CURRENT_STATE
+CHAT_STATE = chat.MESSAGE_STATE
 # Series rows are bucketed by the day of their timestamp: late reads rewrite
 # only the days they touch.
 SERIES_STATE = KeyedState(keys=(historian.KEY, historian.TIME), order=historian.SERIES_ORDER,
@@ -35,9 +34,7 @@ def crm_upsert_stream(changes: DataFrame, target: str, checkpoint: str,
 
 
 def crm_current_from_state(spark: SparkSession, target: str) -> DataFrame:
-    rows = current_rows(spark, target, is_delete="archived")
-    return rows.select(*crm.KEYS, utc_instant("created_at").alias("created_at"),
-                       F.col("seq").alias("updated_at"), "properties", "associations")
+    return crm.read_current(spark, target)
 
 
 def chat_sync_stream(messages: DataFrame, target: str, checkpoint: str,

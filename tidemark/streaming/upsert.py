@@ -21,61 +21,14 @@ job that dies between steps is simply replayed by Spark from its checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.cdc import latest_per_key
-from tidemark.session import checkpoint_root
+from tidemark.operators.merge import BUCKET, KeyedState, current_rows, merge_batch
 
-BUCKET = "bucket"
-
-
-@dataclass(frozen=True)
-class KeyedState:
-    """How a state table is keyed, ordered and bucketed.
-
-    ``order`` names the columns whose tuple decides the winning row per key;
-    ``bucket`` is an expression over the row giving its partition (by default
-    a hash of the keys into ``buckets`` buckets).
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    pick: str = "max"
-    buckets: int = 64
-    bucket: Callable[[], Column] | None = field(default=None)
-
-    def bucket_expr(self) -> Column:
-        if self.bucket is not None:
-            return self.bucket()
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
-
-def merge_batch(batch: DataFrame, target: str, state: KeyedState) -> None:
-    """Merge one batch of accepted change rows into the state table."""
-    spark = batch.sparkSession
-    staged = batch.withColumn(BUCKET, state.bucket_expr())
-    stored = _read_or_none(spark, target)
-    if stored is not None:
-        touched = staged.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
-        staged = old.unionByName(staged)
-    merged = latest_per_key(staged, [*state.keys, BUCKET],
-                            [F.col(c) for c in state.order], pick=state.pick)
-    checkpoint_root(spark)
-    merged = merged.checkpoint()
-    (merged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+__all__ = ["BUCKET", "KeyedState", "current_rows", "merge_batch", "upsert_stream", "append_stream"]
 
 
 def upsert_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
@@ -99,14 +52,6 @@ def upsert_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataF
     return writer.start()
 
 
-def current_rows(spark: SparkSession, target: str, is_delete: str | None = None) -> DataFrame:
-    """The live rows of a state table (tombstones dropped, bucket column removed)."""
-    df = spark.read.parquet(target).drop(BUCKET)
-    if is_delete:
-        df = df.filter(~F.coalesce(F.col(is_delete), F.lit(False)))
-    return df
-
-
 def append_stream(rows: DataFrame, target: str, checkpoint: str, partition_by: Sequence[str] = (),
                   available_now: bool = True) -> StreamingQuery:
     """Append every row of a stream to Parquet files, with no key logic.
