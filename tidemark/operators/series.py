@@ -128,41 +128,43 @@ def grid_values(points: DataFrame, key: str, time: str, value: str, start: dt.da
 
     A point exactly at an instant gives its value; otherwise the value is
     interpolated (or held, for step series) between the nearest points before
-    and after; null where either is missing.  Each segment emits only the
-    instants it covers, and instants outside a series' first..last points
-    come from a per-series summary, so nothing is joined against the grid.
+    and after; null where either is missing.
+
+    Points are first reduced to the first and last point of each (series,
+    grid interval), with earlier and later points folded into one interval
+    on each side; that is an aggregation, combined map-side, so a hot series
+    costs no more than any other.  The nearest points of each instant are
+    then carried across empty intervals by windows over those few rows per
+    series (one per grid instant).
     """
     s_us, e_us, d_us = instant_us(start), instant_us(end), int(every.total_seconds() * MICROS)
     n = (e_us - s_us) // d_us + 1
-    seg, span = _segments(points, key, time, value, step)
-    # Instants k with t0 <= s + k*d < t1.
-    k_lo = F.greatest(F.lit(0), F.ceil((F.col("t0") - s_us) / F.lit(d_us)))
-    k_hi = F.least(F.lit(n - 1), F.ceil((F.col("t1") - s_us) / F.lit(d_us)) - 1)
-    inside = seg.filter(k_lo <= k_hi).select(
-        "*", F.explode(F.sequence(k_lo.cast("long"), k_hi.cast("long"))).alias("__k"))
-    inside = inside.select(
-        key, F.col("__k"),
-        value_in_segment(F.lit(s_us) + F.col("__k") * d_us).alias(value))
-    # Instants before the first point, at or after the last point; the span
-    # of each series comes from the neighbour summary, not another pass.
-    last_t = F.col("__last.t")
-    first_k = F.ceil((F.col("__first") - s_us) / F.lit(d_us))  # first instant >= first point
-    at_last = (last_t - s_us) % d_us == 0
-    last_k = F.floor((last_t - s_us) / F.lit(d_us))
-    before = span.filter(first_k >= 1).select(key, F.explode(F.sequence(
-        F.lit(0).cast("long"), F.least(F.lit(n - 1), first_k - 1).cast("long"))).alias("__k"))
-    before = before.select(key, "__k", F.lit(None).cast("double").alias(value))
-    tail_from = F.greatest(F.lit(0), F.when(at_last, last_k).otherwise(last_k + 1))
-    after = span.filter(tail_from <= n - 1).select(
-        key, F.explode(F.sequence(tail_from.cast("long"), F.lit(n - 1).cast("long"))).alias("__k"),
-        F.col("__last.v").alias("__lv"), last_t.alias("__lt"))
-    after = after.select(
-        key, "__k",
-        F.when(F.lit(s_us) + F.col("__k") * d_us == F.col("__lt"), F.col("__lv"))
-        .cast("double").alias(value))
-    allk = inside.unionByName(before).unionByName(after)
-    return allk.select(
-        key, _us_to_ts(F.lit(s_us) + F.col("__k") * d_us).alias(out_time), value)
+    t = micros(time)
+    j = F.least(F.greatest(F.floor((t - s_us) / F.lit(d_us)), F.lit(-1)), F.lit(n)).cast("long")
+    flag = F.coalesce(F.col(step), F.lit(False)) if step else F.lit(False)
+    pt = F.struct(t.alias("t"), F.col(value).alias("v"), flag.alias("s"))
+    summary = points.groupBy(key, j.alias("__j")).agg(F.min(pt).alias("__first"), F.max(pt).alias("__last"))
+    skeleton = summary.select(key).distinct().select(
+        key, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("__j"),
+        F.lit(None).cast(summary.schema["__first"].dataType).alias("__first"),
+        F.lit(None).cast(summary.schema["__last"].dataType).alias("__last"))
+    rows = summary.unionByName(skeleton).groupBy(key, "__j").agg(
+        F.min("__first").alias("__first"), F.max("__last").alias("__last"))
+    before = Window.partitionBy(key).orderBy("__j").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key).orderBy("__j").rowsBetween(1, Window.unboundedFollowing)
+    rows = rows.withColumn("__prev", F.last("__last", ignorenulls=True).over(before)).withColumn(
+        "__next", F.first("__first", ignorenulls=True).over(after))
+    g = F.lit(s_us) + F.col("__j") * d_us
+    at = F.col("__first")["t"] == g
+    prev = F.when(at, F.col("__first")).otherwise(F.col("__prev"))
+    nxt = F.coalesce(F.col("__first"), F.col("__next"))
+    frac = (g - prev["t"]) / (nxt["t"] - prev["t"])
+    val = (F.when(prev.isNull() | nxt.isNull(), F.lit(None).cast("double"))
+           .when(prev["t"] == g, prev["v"])
+           .when(prev["s"], prev["v"])
+           .otherwise(prev["v"] + (nxt["v"] - prev["v"]) * frac))
+    grid = rows.filter((F.col("__j") >= 0) & (F.col("__j") < n))
+    return grid.select(key, _us_to_ts(g).alias(out_time), val.alias(value))
 
 
 def bucket_integrals(points: DataFrame, key: str, time: str, value: str, start: dt.datetime,
