@@ -37,6 +37,13 @@ def studies_in_window(studies: DataFrame, start: dt.date, days: int, lookback_da
     return studies.filter((F.col("study_date") >= F.lit(lo)) & (F.col("study_date") < F.lit(hi)))
 
 
+def with_read_window(studies: DataFrame, days: int, origin: dt.date = dt.date(1970, 1, 1)) -> DataFrame:
+    """Tag each study with the start of its study-date read window of ``days``
+    days (windows aligned to ``origin``); undated studies get null."""
+    k = F.floor(F.datediff("study_date", F.lit(origin)) / days)
+    return studies.withColumn("read_window_start", F.date_add(F.lit(origin), (k * days).cast("int")))
+
+
 def store_instances(instances: DataFrame, root: str) -> DataFrame:
     """Write instance bodies as root/<study>/<series>/<instance>.dcm."""
     return write_blobs(instances, root, ["study_instance_uid", "series_instance_uid"],
