@@ -24,6 +24,8 @@ def _land(spark, rows, folder):
 def test_restart_and_replay_converge_to_the_batch_state(spark):
     base = scratch_path(spark, "stream-test")
     landing, target, ckpt, quarantine = (f"{base}/{n}" for n in ("in", "out", "ckpt", "bad"))
+    # Made-up change rows: three batches, a row without a key, a late older
+    # change after a delete.
     batches = [
         [("a", 1, "x", False), ("b", 1, "y", False), (None, 1, "no key", False)],
         [("a", 3, None, True), ("c", 2, "z", False)],
