@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import changes_from_log
+from tidemark.operators.merge import KeyedState, merge_batch, rebuild_touched
 from tidemark.tables import read_table
 
 # Order of events inside one log record: an add, then label additions, then
@@ -50,14 +51,32 @@ def message_events(log: DataFrame) -> DataFrame:
 
 
 def mail_messages_current(spark: SparkSession, root: str) -> DataFrame:
-    """The live messages of each mailbox with their current labels.
+    """The live messages of each mailbox with their current labels."""
+    return current_messages(read_table(spark, root, "mail_history"))
+
+
+# Stored state of the mailbox jobs: messages are rebuilt per mailbox bucket
+# from the retained log; the cursor keeps the greatest history id.
+MAILBOX_STATE = KeyedState(keys=("mailbox",), order=("history_id",))
+
+
+def write_messages(log_batch: DataFrame, log: str, target: str, cursors: str, batch_id: str) -> None:
+    """Add a batch of log records: rebuild the messages of the mailboxes it
+    touches from the retained log, and store each mailbox's next cursor."""
+    rebuild_touched(log_batch, log, target, MAILBOX_STATE, current_messages, batch_id)
+    merge_batch(log_batch.groupBy("mailbox").agg(F.max("history_id").alias("history_id")),
+                cursors, MAILBOX_STATE)
+
+
+def current_messages(log: DataFrame) -> DataFrame:
+    """Live messages with current labels from log records.
 
     A message is live when its last add-or-delete is an add.  Its labels start
     from that add and then follow later label changes in log order; each
     label's final state is decided by its own last change after the add, so
     no message's history is gathered in one place.
     """
-    ev = message_events(read_table(spark, root, "mail_history"))
+    ev = message_events(log)
     keys = ["mailbox", "message_id"]
     pos = F.struct(F.col("history_id"), F.col("kind"))
     state = ev.groupBy(*keys).agg(

@@ -141,6 +141,33 @@ def product_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     return parsed_events(read_table(spark, root, "product_events"), INGEST_COLUMNS).select(*INGEST_COLUMNS)
 
 
+def append_new_events(raw: DataFrame, target: str, quarantine: str, counts: str) -> None:
+    """Append a batch of export lines: events whose insert id is not stored
+    yet go to ``target`` (the earliest line wins within the batch; events
+    without an id are appended), malformed lines to ``quarantine``, and the
+    batch's blank and malformed counts per file to ``counts``.
+
+    Batches must arrive in file order for the earliest line to win across
+    batches, as export files do.
+    """
+    spark = raw.sparkSession
+    events = parsed_events(raw, INGEST_COLUMNS).select(*INGEST_COLUMNS)
+    try:
+        stored = spark.read.parquet(target).select("insert_id").filter(F.col("insert_id").isNotNull())
+    except Exception:  # nothing stored yet
+        stored = None
+    if stored is not None:
+        # Null ids never match, so events without an id pass the anti join.
+        events = events.join(stored, "insert_id", "left_anti")
+    events.write.mode("append").parquet(target)
+    lines = classify_lines(raw)
+    lines.filter(F.col("status") == "malformed").select("file_name", "line_number", "line").write.mode(
+        "append").parquet(quarantine)
+    lines.groupBy("file_name").agg(
+        F.count_if(F.col("status") == "blank").alias("blank_lines"),
+        F.count_if(F.col("status") == "malformed").alias("malformed_lines")).write.mode("append").parquet(counts)
+
+
 def line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Blank and malformed line counts per export file."""
     lines = classify_lines(read_table(spark, root, "product_events"))

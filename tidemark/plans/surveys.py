@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.coerce import to_double, utc_instant
 from tidemark.operators.cdc import latest_per_key, split_rejected
 from tidemark.operators.incremental import advance_cursors, balance
+from tidemark.operators.merge import KeyedState, merge_batch, rebuild_touched
 from tidemark.tables import read_table
 
 
@@ -49,6 +50,25 @@ def survey_responses_current(spark: SparkSession, root: str) -> DataFrame:
                       _answered_questions().alias("answered_questions"))
 
 
+# Stored responses: the latest modification wins per response id.
+RESPONSE_STATE = KeyedState(keys=("id",), order=("modified",))
+
+
+def write_responses(raw: DataFrame, responses: str, log: str, answers_target: str,
+                    quarantine: str, batch_id: str) -> None:
+    """Apply a batch of raw responses: quarantine unreadable dates, upsert the
+    response table, and rebuild the answers of the responses it touches."""
+    accepted, rejected = response_feed(raw)
+    rejected.write.mode("append").parquet(quarantine)
+    merge_batch(accepted, responses, RESPONSE_STATE)
+
+    def build(rows: DataFrame) -> DataFrame:
+        return answers(latest_per_key(rows, ["id"], [F.col("modified")])).withColumn(
+            "id", F.col("response_id"))
+
+    rebuild_touched(accepted, log, answers_target, RESPONSE_STATE, build, batch_id)
+
+
 def survey_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Response rows set aside for an unreadable modification time."""
     _, rejected = response_feed(read_table(spark, root, "survey_responses"))
