@@ -29,7 +29,8 @@ BUCKET_US = HOUR_US
 
 
 def micros(c) -> Column:
-    return F.unix_micros(F.col(c) if isinstance(c, str) else c)
+    """Microseconds since the epoch of a timestamp (zone-less ones read as UTC)."""
+    return F.unix_micros((F.col(c) if isinstance(c, str) else c).cast("timestamp"))
 
 
 def instant_us(value: dt.datetime) -> int:
