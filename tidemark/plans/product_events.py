@@ -222,10 +222,17 @@ def sessions(ev: DataFrame) -> DataFrame:
         F.count_if(F.col("event_name").isin("purchase", "sign up")).alias("session_key_events"),
         F.coalesce(F.sum(F.when(F.col("event_name") == "purchase",
                                 F.coalesce("revenue", F.lit(0.0)))), F.lit(0.0)).alias("session_revenue"),
+        F.min("date").alias("session_first_date"),
     ).select("user_id", "session_id", "session_engaged", "session_seconds",
              url_path(F.col("__first.current_url")).alias("landing_page"),
              F.to_date(F.col("__first.event_time")).alias("session_date"),
-             "session_key_events", "session_revenue")
+             "session_key_events", "session_revenue", "session_first_date")
+
+
+def first_days_of(sess: DataFrame) -> DataFrame:
+    """Each user's first event day from the session table (one pass over the
+    events serves both)."""
+    return sess.groupBy("user_id").agg(F.min("session_first_date").alias("first_date"))
 
 
 def first_days(ev: DataFrame) -> DataFrame:
@@ -240,11 +247,12 @@ def enriched(ev: DataFrame, with_sessions: bool = False, with_first_day: bool =
     partition of a very active user.
     """
     out = ev
+    sess = sessions(ev) if (with_sessions or with_first_day) else None
     if with_sessions:
-        flags = sessions(ev).select("user_id", "session_id", "session_engaged", "session_seconds")
+        flags = sess.select("user_id", "session_id", "session_engaged", "session_seconds")
         out = _null_safe_join(out, flags, ["user_id", "session_id"], how="left")
     if with_first_day:
-        out = out.join(first_days(ev), "user_id", "left")
+        out = _null_safe_join(out, first_days_of(sess), ["user_id"], how="left")
     return out
 
 
@@ -316,7 +324,8 @@ def device_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def landing_page_performance(spark: SparkSession, root: str) -> DataFrame:
     """Daily sessions, users, new users, key events and revenue per landing page."""
     ev = _events(spark, root)
-    sess = _null_safe_join(sessions(ev), first_days(ev), ["user_id"], how="left")
+    base = sessions(ev)
+    sess = _null_safe_join(base, first_days_of(base), ["user_id"], how="left")
     out = sess.groupBy(F.col("session_date").alias("date"), "landing_page").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("active_users"),
         F.count_distinct(F.when(F.col("session_date") == F.col("first_date"), F.col("user_id"))).alias("new_users"),
