@@ -113,3 +113,19 @@ def test_grid_load_zones_and_chunks(spark):
     got = {r.date: r.total_load_mw for r in grid_load.daily_zone_load(
         pts, zones, dt.date(2024, 1, 1), dt.date(2024, 1, 2), chunk_days=1).collect()}
     assert got == {dt.date(2024, 1, 1): 1.5, dt.date(2024, 1, 2): 2.0}
+
+
+def test_recorded_boundaries(spark):
+    # Made-up points at 0 s, 10 s, 40 s and 60 s.
+    t0 = dt.datetime(2024, 1, 1)
+    pts = spark.createDataFrame([("t", t0 + dt.timedelta(seconds=s), float(v))
+                                 for s, v in ((0, 0), (10, 10), (40, 10), (60, 30))],
+                                "tag string, ts timestamp, value double")
+    lo, hi = t0 + dt.timedelta(seconds=5), t0 + dt.timedelta(seconds=50)
+
+    def got(boundary):
+        return sorted((int((r.ts - t0).total_seconds()), r.value)
+                      for r in S.recorded(pts, "tag", "ts", "value", lo, hi, boundary).collect())
+    assert got("inside") == [(10, 10.0), (40, 10.0)]
+    assert got("outside") == [(0, 0.0), (10, 10.0), (40, 10.0), (60, 30.0)]
+    assert got("interpolated") == [(5, 5.0), (10, 10.0), (40, 10.0), (50, 20.0)]

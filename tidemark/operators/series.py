@@ -290,3 +290,29 @@ def asof_backward(probes: DataFrame, points: DataFrame, key: str, probe_time: st
         *[F.col(f"__probe.{c}").alias(c) for c in pcols],
         _us_to_ts(hit["t"]).alias("point_time"),
         *[hit[c].alias(c) for c in carry])
+
+
+def recorded(points: DataFrame, key: str, time: str, value: str, start: dt.datetime,
+             end: dt.datetime, boundary: str = "inside") -> DataFrame:
+    """Stored points in [start, end).
+
+    ``boundary="outside"`` adds, per series, the last point before ``start``
+    and the first point at or after ``end``; ``"interpolated"`` adds the
+    interpolated values at ``start`` and ``end`` instead (where defined),
+    unless a point sits exactly there.
+    """
+    inside = points.filter((F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end))).select(key, time, value)
+    if boundary == "inside":
+        return inside
+    if boundary == "interpolated":
+        edges = [grid_values(points, key, time, value, at, at, dt.timedelta(seconds=1), out_time=time)
+                 for at in (start, end)]
+        extra = edges[0].unionByName(edges[1]).filter(F.col(value).isNotNull())
+        return inside.unionByName(extra).dropDuplicates([key, time])
+    if boundary == "outside":
+        pt = F.struct(F.col(time).alias("t"), F.col(value).alias("v"))
+        before = points.filter(F.col(time) < F.lit(start)).groupBy(key).agg(F.max(pt).alias("__p"))
+        after = points.filter(F.col(time) >= F.lit(end)).groupBy(key).agg(F.min(pt).alias("__p"))
+        extra = before.unionByName(after).select(key, F.col("__p.t").alias(time), F.col("__p.v").alias(value))
+        return inside.unionByName(extra)
+    raise ValueError(f"unknown boundary {boundary!r}")
