@@ -46,16 +46,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    It is read from ``spark.checkpoint.dir``.  Only when that is unset (local
-    runs and tests) a fresh folder under the system temporary directory is
-    created and recorded in the session, so later calls reuse it.
+    It is read from ``spark.checkpoint.dir`` (or the checkpoint folder already
+    set on the SparkContext).  Only when neither exists (local runs and
+    tests) a fresh folder under the system temporary directory becomes the
+    context's checkpoint folder; the setting itself cannot change at runtime.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
