@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,13 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     It is read from ``spark.checkpoint.dir`` (or the checkpoint folder already
-    set on the SparkContext).  Only when neither exists (local runs and
-    tests) a fresh folder under the system temporary directory becomes the
-    context's checkpoint folder; the setting itself cannot change at runtime.
+    set on the SparkContext).  A local session without either gets a fresh
+    folder under the system temporary directory; on a cluster that would
+    scatter files over machines, so there the setting is required.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         path = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -61,11 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one job's files."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[5:] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """The path of a new folder below the checkpoint root for one job's files.
+
+    Spark's writers create it.  The path keeps the root's scheme, so it means
+    the same place on every machine.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
