@@ -87,10 +87,10 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, counted through a cache that starts empty."""
-    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    documents = read_table(spark, root, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
     counted = with_token_counts(documents, tokenizer_file(), scratch_path(spark, "token-counts"))
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -25,15 +25,15 @@ def read_cache(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_token_counts(documents: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
-    """Add ``n_tokens`` to documents with a ``text`` column.
+    """Replace the ``text`` of documents by its number of tokens, ``n_tokens``.
 
     Texts are looked up by the digest of their content and of the tokenizer
     file.  Only distinct texts without a stored count are encoded, and their
     counts are appended to the Parquet dataset at ``cache``, so another run
     over the same texts encodes nothing.  A null text counts as empty; an
     empty table gives an empty result; repeated rows stay repeated.  All other
-    columns pass through, but ``n_tokens`` is replaced.  Two runs that append
-    the same text at once do no harm: a digest's rows are equal.
+    columns pass through, but an old ``n_tokens`` is replaced.  Two runs that
+    append the same text at once do no harm: a digest's rows are equal.
     """
     spark = documents.sparkSession
     tokenizer = tokenizers.version(tokenizer_file)
@@ -45,9 +45,8 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, cache: str) ->
         return rows.groupBy(F.col("content").alias("_content")).agg(F.max("n_tokens").alias("n_tokens"))
 
     # One text per digest: copies are reduced to one before the shuffle.
-    misses = (keyed.select("_content", F.coalesce("text", F.lit("")).alias("text"))
-              .join(stored_counts(), "_content", "left_anti")
-              .groupBy("_content").agg(F.first("text").alias("text")))
+    misses = (keyed.groupBy("_content").agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
+              .join(stored_counts(), "_content", "left_anti"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizers.encoder(tokenizer_file)
@@ -58,4 +57,4 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, cache: str) ->
                  pa.array(counts, pa.int64())], names=["content", "tokenizer", "n_tokens"])
 
     misses.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return keyed.join(stored_counts(), "_content").drop("_content")
+    return keyed.drop("text").join(stored_counts(), "_content").drop("_content")
