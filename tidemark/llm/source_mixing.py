@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import with_rank
+from tidemark.llm.common import stored, with_rank
 
 NEWTON_STEPS = 60
 
@@ -95,7 +95,7 @@ def mix_sources(documents: DataFrame, size: Column, weights: Sequence[float] = (
     Documents without words get one copy.  The choice depends on ids and sizes
     alone, so reruns agree.  Repeated rows count as documents of their own.
     """
-    sized = documents.select("doc_id", "source", size.cast("long").alias("size"))
+    sized = stored(documents.select("doc_id", "source", size.cast("long").alias("size")), "document-sizes")
     cells = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents"))
     targets = source_targets(
         cells.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")), weights, cap)
