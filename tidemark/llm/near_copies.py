@@ -179,7 +179,9 @@ def similar_texts(documents: DataFrame, n: int = 5, threshold: float = 0.8, reca
     with_class = (keyed.select("doc_id", F.when(F.size(words("text")) > 0, F.xxhash64(words("text"))).alias("content"))
                   .join(described, "content", "left"))
     with_class = stored(with_class, "classified")
-    least = with_class.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("group_id"))
+    # Stored, so that Spark can split the rows of a large group in the join.
+    least = stored(with_class.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("group_id")),
+                   "group-ids")
     return with_class.join(least, "component", "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("copies", F.lit(1)).alias("copies"),
         F.coalesce("links", F.lit(0)).alias("links"))
