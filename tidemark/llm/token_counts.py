@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokenizers
+from tidemark.llm.common import stored
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 
@@ -57,4 +58,6 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, cache: str) ->
                  pa.array(counts, pa.int64())], names=["content", "tokenizer", "n_tokens"])
 
     misses.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return keyed.drop("text").join(stored_counts(), "_content").drop("_content")
+    # Stored, so that Spark can split the rows of a text with very many copies in the join.
+    counts = stored(stored_counts(), "token-counts")
+    return keyed.drop("text").join(counts, "_content").drop("_content")
