@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.merge import rebuilt_rows
 from tidemark.plans import crm, historian
 from tidemark.session import scratch_path
 from tidemark.tables import read_table
@@ -21,7 +22,7 @@ def test_crm_current_and_history_in_two_runs(spark, root):
         crm.write_current(part, f"{base}/current", f"{base}/quarantine")
         crm.write_history(part, f"{base}/log", f"{base}/history", f"run-{i}")
     assert_matches(crm.read_current(spark, f"{base}/current"), root, crm_sql.CRM_OBJECTS_CURRENT)
-    hist = spark.read.parquet(f"{base}/history").drop("bucket")
+    hist = rebuilt_rows(spark, f"{base}/history")
     assert_matches(hist, root, crm_sql.CRM_OBJECTS_HISTORY)
     assert spark.read.parquet(f"{base}/quarantine").count() == crm.crm_quarantine(spark, root).count()
 
@@ -34,7 +35,7 @@ def test_event_frames_upserted_across_runs(spark, root):
                               raw.filter(F.col("ingestion_timestamp") >= cut))):
         historian.write_event_frames(part, f"{base}/frames", f"{base}/log", f"{base}/refs", f"run-{i}")
     assert_matches(historian.read_event_frames(spark, f"{base}/frames"), root, historian_sql.EVENT_FRAMES_INGEST)
-    assert_matches(spark.read.parquet(f"{base}/refs").drop("bucket"), root, historian_sql.EVENT_FRAME_REFERENCES)
+    assert_matches(rebuilt_rows(spark, f"{base}/refs"), root, historian_sql.EVENT_FRAME_REFERENCES)
 
 
 def test_mailbox_messages_and_cursors_in_two_runs(spark, root):
@@ -44,7 +45,7 @@ def test_mailbox_messages_and_cursors_in_two_runs(spark, root):
     cut = F.lit(dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc))
     for i, part in enumerate((log.filter(F.col("fetched_at") >= cut), log.filter(F.col("fetched_at") < cut))):
         mail.write_messages(part, f"{base}/log", f"{base}/messages", f"{base}/cursors", f"run-{i}")
-    assert_matches(spark.read.parquet(f"{base}/messages").drop("bucket"), root, mail_sql.MAIL_MESSAGES_CURRENT)
+    assert_matches(rebuilt_rows(spark, f"{base}/messages"), root, mail_sql.MAIL_MESSAGES_CURRENT)
     cursors = {r.mailbox: r.history_id for r in spark.read.parquet(f"{base}/cursors").collect()}
     want = {r.mailbox: r.m for r in log.groupBy("mailbox").agg(F.max("history_id").alias("m")).collect()}
     assert cursors == want

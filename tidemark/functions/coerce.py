@@ -50,7 +50,7 @@ def to_long(c) -> Column:
 
 
 def to_bool(c, default: bool | None = True) -> Column:
-    """Boolean tokens in any case; other non-empty text gives ``default``.
+    """Boolean tokens in any case; blank text is false, other text gives ``default``.
 
     ``default=None`` turns unknown text into null instead.
     """
@@ -58,7 +58,7 @@ def to_bool(c, default: bool | None = True) -> Column:
     other = F.lit(default) if default is not None else F.lit(None).cast("boolean")
     return (
         F.when(text.isin(*TRUE_TOKENS), F.lit(True))
-        .when(text.isin(*FALSE_TOKENS), F.lit(False))
+        .when(text.isin(*FALSE_TOKENS) | ((text == "") & other.isNotNull()), F.lit(False))
         .when(text.isNotNull(), other)
     )
 
@@ -94,8 +94,8 @@ def to_timestamp_any(c) -> Column:
 
 
 def to_timestamp_seconds(c) -> Column:
-    """ISO text, the two space-separated layouts, or epoch seconds with a fraction."""
-    text = F.trim(_col(c))
+    """ISO text, a date with dashes or slashes and a time, or epoch seconds with a fraction."""
+    text = F.regexp_replace(F.trim(_col(c)), r"^(\d{4})/(\d{2})/(\d{2})(?=[T ])", "$1-$2-$3")
     epoch = F.when(
         text.rlike(r"^-?\d+(\.\d+)?$"),
         F.timestamp_micros((text.try_cast("decimal(38,6)") * 1_000_000).cast("long")),

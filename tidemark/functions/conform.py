@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.coerce import to_bool, to_bytes, to_date_any, to_double, to_long, to_timestamp_seconds
+from tidemark.functions.coerce import (
+    is_decimal_text, to_bool, to_bytes, to_date_any, to_double, to_long, to_timestamp_seconds,
+)
 from tidemark.session import checkpoint_root
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -43,7 +45,9 @@ def _scalar(v: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, _INTEGRAL):
-        return to_long(text).cast(dtype)
+        return to_long(text).try_cast(dtype)
+    if isinstance(dtype, T.DecimalType):
+        return F.when(is_decimal_text(text), F.trim(text).try_cast(dtype))
     if isinstance(dtype, _FRACTIONAL):
         return to_double(text).cast(dtype)
     if isinstance(dtype, T.BooleanType):
@@ -75,6 +79,15 @@ def _value(v: Column, dtype: T.DataType, path: str, errors: list) -> Column:
 
         def elem(x):
             return _value(x, dtype.elementType, f"{path}[]", [])
+
+        def bad(x):
+            found: list = []
+            _field(x, T.StructField("element", dtype.elementType, dtype.containsNull), f"{path}[]", found, F.lit(True))
+            return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), text) for cond, text in found],
+                              F.lit(None).cast("string"))
+
+        errors.append((~missing & F.exists(arr, lambda x: bad(x).isNotNull()),
+                       F.get(F.filter(F.transform(arr, bad), lambda text: text.isNotNull()), F.lit(0))))
         wrapped = F.array(_value(v, dtype.elementType, f"{path}[]", []))
         is_arr = F.coalesce(_kind(v).startswith("ARRAY"), F.lit(False))
         single = wrapped if dtype.containsNull else F.lit(None).cast(dtype)
@@ -105,7 +118,11 @@ def _key(k: Column, dtype: T.DataType) -> Column:
 
 def _field(v: Column, field: T.StructField, path: str, errors: list, guard: Column) -> Column:
     if not field.nullable:
-        errors.append((guard & (v.isNull() | F.is_variant_null(v)), F.lit(f"{path}: required field missing")))
+        missing = v.isNull() | F.is_variant_null(v)
+        errors.append((guard & missing, F.lit(f"{path}: required field missing")))
+        if not isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            errors.append((guard & ~missing & _scalar(v, field.dataType).isNull(),
+                           F.lit(f"{path}: not a {field.dataType.simpleString()}")))
     return _value(v, field.dataType, path, errors).alias(field.name)
 
 

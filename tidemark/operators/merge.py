@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,18 +50,25 @@ class KeyedState:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None if nothing was ever written; other faults are raised.
+
+    A storage fault must not look like an empty table: the next merge would
+    then overwrite the stored rows with its batch alone.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def merge_batch(batch: DataFrame, target: str, state: KeyedState) -> None:
     """Merge one batch of accepted change rows into the state table."""
     spark = batch.sparkSession
     staged = batch.withColumn(BUCKET, state.bucket_expr())
-    stored = _read_or_none(spark, target)
+    stored = read_if_written(spark, target)
     if stored is not None:
         touched = staged.select(BUCKET).distinct()
         old = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
@@ -78,6 +86,11 @@ def current_rows(spark: SparkSession, target: str, is_delete: str | None = None)
     return df
 
 
+def rebuilt_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a table that ``rebuild_touched`` keeps, without the bucket column."""
+    return spark.read.parquet(target).drop(BUCKET).dropna(how="all")
+
+
 def _overwrite_buckets(df: DataFrame, target: str) -> None:
     checkpoint_root(df.sparkSession)
     df = df.checkpoint()
@@ -96,8 +109,14 @@ def rebuild_touched(batch: DataFrame, log: str, target: str, state: KeyedState,
      .partitionBy("batch_id").parquet(log))
     touched = staged.select(BUCKET).distinct()
     rows = spark.read.parquet(log).join(touched, BUCKET, "left_semi").drop("batch_id")
-    rebuilt = build(rows.drop(BUCKET)).withColumn(BUCKET, state.bucket_expr())
-    stored = _read_or_none(spark, target)
+    checkpoint_root(spark)
+    rebuilt = build(rows.drop(BUCKET)).withColumn(BUCKET, state.bucket_expr()).checkpoint()
+    # Overwriting leaves a bucket alone when it gets no rows, so one that lost
+    # its last row gets a row of nulls; ``rebuilt_rows`` hides it.
+    emptied = touched.join(rebuilt.select(BUCKET).distinct(), BUCKET, "left_anti")
+    rebuilt = rebuilt.unionByName(emptied.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema if f.name != BUCKET], BUCKET))
+    stored = read_if_written(spark, target)
     if stored is None:
         _overwrite_buckets(rebuilt, target)
         return

@@ -3,24 +3,13 @@ reference lists, widening and unions with a scope column."""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count proves it has at most
-    ``max_rows`` rows; otherwise leave it to a shuffle join.
-
-    The count reads at most ``max_rows + 1`` rows, so the check itself stays
-    cheap for large inputs.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def explode_children(df: DataFrame, path: str, carry: dict[str, str],
                      index: str | None = None, where: Column | None = None) -> DataFrame:
     """One row per element of the array at ``path`` with parent columns.
@@ -116,12 +105,13 @@ def cohort_members(profiles: DataFrame, user: str, cohorts: str) -> DataFrame:
 
 
 def flatten_tree(nodes: DataFrame, node_id: str, parent: str, name: str,
-                 max_depth: int = 64, checkpoint_every: int = 8) -> tuple[DataFrame, DataFrame]:
+                 checkpoint_every: int = 8) -> tuple[DataFrame, DataFrame]:
     """Depth, path and root of every node reachable from a root.
 
     Roots have a null or empty parent.  The tree is walked one level per
-    iteration by joining the frontier with its children; the loop ends when a
-    level is empty.  Nodes that are never reached (their parent is unknown or
+    iteration by joining the frontier with its children.  Each node has one
+    parent, so a walk from the roots ends, whatever the depth: the loop stops
+    when a level is empty.  Nodes that are never reached (their parent is unknown or
     has no id, or they sit on a cycle) are returned separately with a reason.
     Returns ``(flat, left_out)``.
     """
@@ -136,7 +126,7 @@ def flatten_tree(nodes: DataFrame, node_id: str, parent: str, name: str,
         F.col(node_id).alias("__id"), F.col(name).alias("__name"), F.col(parent).alias("__parent"))
     levels = [level]
     frontier = level
-    for depth in range(1, max_depth + 1):
+    for depth in itertools.count(1):
         nxt = frontier.select(
             F.col("element_webid").alias("__parent"), F.col("path").alias("__ppath"),
             "root_webid").join(children, "__parent").select(

@@ -20,7 +20,6 @@ from tidemark.operators import incremental as W
 from tidemark.operators.cdc import apply_changes, apply_history, split_rejected
 from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
 from tidemark.operators.quality import check_contract, reconcile
-from tidemark.operators.relate import broadcast_if_small
 from tidemark.tables import read_table
 
 KEYS = ["object_type", "id"]
@@ -121,7 +120,7 @@ def crm_property_values(spark: SparkSession, root: str) -> DataFrame:
     catalogue = read_table(spark, root, "crm_properties").select(
         "object_type", "name", F.col("type").alias("__type"), "multi_select").dropDuplicates(
         ["object_type", "name"])
-    typed = props.join(broadcast_if_small(catalogue), ["object_type", "name"], "left")
+    typed = props.join(catalogue, ["object_type", "name"], "left")
     kind = F.when(F.col("__type").isin(*TYPED_KINDS), F.col("__type")).otherwise(F.lit("string"))
     v = F.col("value_string")
     return typed.select(

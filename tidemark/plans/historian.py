@@ -17,8 +17,8 @@ from tidemark.functions.coerce import blank_to_null, to_double
 from tidemark.operators import series as S
 from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import date_chunks
-from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
-from tidemark.operators.relate import broadcast_if_small, flatten_tree, map_to_rows, references
+from tidemark.operators.merge import KeyedState, current_rows, merge_batch, read_if_written, rebuild_touched
+from tidemark.operators.relate import flatten_tree, map_to_rows, references
 from tidemark.session import checkpoint_root
 from tidemark.tables import read_table
 
@@ -102,7 +102,7 @@ def _with_step(spark: SparkSession, root: str, points: DataFrame) -> DataFrame:
     """Attach the catalogue's step flag to every point (catalogue is small)."""
     tags = read_table(spark, root, "pi_points").select(
         F.col("point_webid").alias(KEY), F.col("step").alias("is_step_tag"))
-    return points.join(broadcast_if_small(tags), KEY, "left")
+    return points.join(tags, KEY, "left")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -127,16 +127,15 @@ def write_series(series: DataFrame, target: str) -> None:
     """
     spark = series.sparkSession
     staged = series.withColumn("day", F.to_date(TIME))
-    try:
-        stored = spark.read.parquet(target)
-    except Exception:  # first run: nothing stored yet
-        stored = None
+    stored = read_if_written(spark, target)
     if stored is not None:
         days = staged.select("day").distinct()
         old = stored.join(days, "day", "left_semi")
         merged = latest_per_key(
             old.unionByName(staged).drop("day"), [KEY, TIME],
-            [F.col("ingestion_timestamp"), F.coalesce(F.col("value").cast("string"), F.col("state"))])
+            # As plain decimals, numbers compare as the texts they were read from.
+            [F.col("ingestion_timestamp"),
+             F.coalesce(F.col("value").try_cast("decimal(38,12)").cast("string"), F.col("value").cast("string"), F.col("state"))])
         staged = merged.withColumn("day", F.to_date(TIME))
         # Materialise in the shared checkpoint folder before overwriting the
         # partitions it was read from.
@@ -347,7 +346,7 @@ def _frame_tags(spark: SparkSession, root: str, closed: bool) -> DataFrame:
         fr = fr.filter(F.col("end_time").isNotNull())
     tags = read_table(spark, root, "pi_points").select(
         F.col("point_webid").alias(KEY), F.col("element_webid").alias("primary_element_webid"))
-    return fr.join(broadcast_if_small(tags), "primary_element_webid").select(
+    return fr.join(tags, "primary_element_webid").select(
         FRAME_KEY, KEY, "start_time", "end_time")
 
 

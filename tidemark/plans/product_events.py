@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.merge import read_if_written
 from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import restate
 from tidemark.operators.quality import json_paths, schema_drift
@@ -152,11 +153,9 @@ def append_new_events(raw: DataFrame, target: str, quarantine: str, counts: str)
     """
     spark = raw.sparkSession
     events = parsed_events(raw, INGEST_COLUMNS).select(*INGEST_COLUMNS)
-    try:
-        stored = spark.read.parquet(target).select("insert_id").filter(F.col("insert_id").isNotNull())
-    except Exception:  # nothing stored yet
-        stored = None
+    stored = read_if_written(spark, target)
     if stored is not None:
+        stored = stored.select("insert_id").filter(F.col("insert_id").isNotNull())
         # Null ids never match, so events without an id pass the anti join.
         events = events.join(stored, "insert_id", "left_anti")
     events.write.mode("append").parquet(target)

@@ -19,19 +19,26 @@ RECORD_SCHEMA = ("struct<responseId: string, surveyId: string, recordedDate: str
                  "values: map<string, string>, labels: map<string, string>>")
 # Keys of ``values`` that are response metadata rather than answers.
 METADATA_KEYS = ("_recordId", "recordedDate", "status", "startDate", "endDate", "finished",
-                 "progress", "duration", "surveyId")
+                 "progress", "duration", "surveyId", "userLanguage", "distributionChannel", "ipAddress",
+                 "locationLatitude", "locationLongitude", "recipientFirstName", "recipientLastName",
+                 "recipientEmail", "externalDataReference")
 
 
 def normalize_responses(records: DataFrame, record: str = "record") -> DataFrame:
     """One row per response with metadata resolved and an ``answers`` map of
-    question -> (choice_text, choice_id, text_entry)."""
+    question -> (choice_text, choice_id, text_entry).
+
+    A value with a label is a choice; one without is the text that was entered."""
     r = F.from_json(record, RECORD_SCHEMA)
     parsed = records.select("source_file", r.alias("r"))
     vals = F.col("r.values")
-    answers = F.map_filter(vals, lambda k, _: ~k.isin(*METADATA_KEYS) & ~k.endswith("_TEXT"))
-    answers = F.transform_values(answers, lambda k, v: F.struct(
-        F.col("r.labels")[k].alias("choice_text"), v.alias("choice_id"),
-        vals[F.concat(k, F.lit("_TEXT"))].alias("text_entry")))
+    labels = F.col("r.labels")
+    # A question may have a value, a text beside it, or the text alone.
+    questions = F.array_distinct(F.transform(
+        F.filter(F.map_keys(vals), lambda k: ~k.isin(*METADATA_KEYS)), lambda k: F.regexp_replace(k, "_TEXT$", "")))
+    answers = F.map_from_arrays(questions, F.transform(questions, lambda q: F.struct(
+        labels[q].alias("choice_text"), F.when(labels[q].isNotNull(), vals[q]).alias("choice_id"),
+        F.coalesce(vals[F.concat(q, F.lit("_TEXT"))], F.when(labels[q].isNull(), vals[q])).alias("text_entry"))))
     return parsed.select(
         F.coalesce("r.responseId", vals["_recordId"]).alias("response_id"),
         F.coalesce("r.surveyId", vals["surveyId"]).alias("survey_id"),

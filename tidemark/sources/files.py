@@ -150,8 +150,11 @@ def read_jsonl_export(spark: SparkSession, paths) -> DataFrame:
             rows = []
             for name, content in zip(batch["file_name"], batch["content"]):
                 text = bytes(content).decode("utf-8-sig", errors="replace")
-                for i, line in enumerate(text.splitlines(), start=1):
-                    rows.append((name, i, line))
+                lines = text.split("\n")  # other separators may stand inside JSON texts
+                if not lines[-1]:
+                    lines.pop()
+                for i, line in enumerate(lines, start=1):
+                    rows.append((name, i, line.removesuffix("\r")))
             yield pd.DataFrame(rows, columns=["file_name", "line_number", "line"])
 
     return files.mapInPandas(split, LINES_SCHEMA)

@@ -18,6 +18,7 @@ import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,7 +58,7 @@ class Retry:
 
     attempts: int = 5
     base_delay: float = 0.5
-    max_delay: float = 30.0
+    max_delay: float = 30.0  # between attempts without a Retry-After
     statuses: tuple = (429, 500, 502, 503, 504)
 
 
@@ -70,12 +71,25 @@ def _call(transport: Transport, url: str, params: dict, retry: Retry,
             return status, body, attempt
         if attempt == retry.attempts:
             break
-        wait = (headers or {}).get("Retry-After")
-        delay = float(wait) if wait is not None else retry.base_delay * 2 ** (attempt - 1)
-        sleep(min(delay, retry.max_delay))
+        wait = _retry_after((headers or {}).get("Retry-After"))
+        sleep(min(retry.base_delay * 2 ** (attempt - 1), retry.max_delay) if wait is None else wait)
     return status, body, retry.attempts
 
 
+def _retry_after(value: str | None) -> float | None:
+    """Seconds to wait: the header gives seconds or a date; anything else is ignored."""
+    if value is None:
+        return None
+    try:
+        return max(0.0, float(value))
+    except ValueError:
+        pass
+    try:
+        return max(0.0, parsedate_to_datetime(value).timestamp() - time.time())
+    except ValueError:
+        return None
+
+
 def _next_params(paging: Paging, params: dict, doc: dict, page_no: int,
                  count: int) -> tuple[str | None, dict | None]:
     """The next request (url or None to keep it, params) or (None, None) at the end."""
@@ -100,7 +114,7 @@ def _next_params(paging: Paging, params: dict, doc: dict, page_no: int,
 
 
 def fetch_chain(transport: Transport, request_id: str, url: str, params: dict, paging: Paging,
-                retry: Retry, max_pages: int = 1_000_000,
+                retry: Retry,
                 sleep: Callable[[float], None] = time.sleep) -> Iterator[dict]:
     """Follow one request's pages; yields one dict per page fetched."""
     params = dict(params)
@@ -109,7 +123,7 @@ def fetch_chain(transport: Transport, request_id: str, url: str, params: dict, p
     if paging.kind == "page_number":
         params.setdefault(paging.param, paging.first)
     page_no = 0
-    while page_no < max_pages:
+    while True:
         status, body, attempts = _call(transport, url, params, retry, sleep)
         row = {"request_id": request_id, "page_index": page_no, "url": url,
                "params": json.dumps(params, sort_keys=True), "status": status,
@@ -145,12 +159,12 @@ def fetch_pages(requests: DataFrame, transport: Transport, paging: Paging,
     of partitions); each task fetches its requests' page chains.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [c.split()[0] for c in PAGE_SCHEMA.split(", ")]
         for batch in batches:
-            rows = []
             for r in batch.itertuples(index=False):
                 params = json.loads(r.params) if r.params else {}
-                rows.extend(fetch_chain(transport, r.request_id, r.url, params, paging, retry))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+                for page in fetch_chain(transport, r.request_id, r.url, params, paging, retry):
+                    yield pd.DataFrame([page], columns=columns)  # a page leaves as soon as it is there
 
     reqs = requests.select("request_id", "url", "params")
     if tasks:
