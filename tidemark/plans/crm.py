@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import to_bool, to_double, to_timestamp_any, utc_instant
@@ -248,3 +248,24 @@ def change_tombstones(spark: SparkSession, root: str) -> DataFrame:
     crm = crm_tombstones(read_table(spark, root, "crm_changes"))
     chat = chat_tombstones(read_table(spark, root, "chat_messages"))
     return crm.unionByName(chat).filter(F.col("sequence").isNotNull()).distinct()
+
+
+def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long deals stay in each sales stage.
+
+    A stay is a run of adjoining versions with one stage: changes of other
+    fields don't split it, a delete or another stage ends it.
+    """
+    stage = F.nullif(F.get_json_object("properties", "$.dealstage"), F.lit(""))
+    versions = crm_objects_history(spark, root).where("object_type = 'deals'").select(
+        "id", "valid_from", "valid_to", stage.alias("stage"))
+    order = Window.partitionBy("id").orderBy("valid_from")
+    goes_on = (F.lag("valid_to").over(order) == F.col("valid_from")) & F.lag("stage").over(order).eqNullSafe(F.col("stage"))
+    numbered = versions.withColumn("_starts", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn(
+        "_stay", F.sum("_starts").over(order))
+    stays = numbered.where("stage is not null").groupBy("id", "_stay", "stage").agg(
+        F.min("valid_from").alias("start"), F.max_by("valid_to", "valid_from").alias("end"))
+    days = (F.unix_micros("end") - F.unix_micros("start")) / 86_400_000_000
+    return stays.groupBy("stage").agg(
+        F.count_distinct("id").alias("deals"), F.count(F.lit(1)).alias("stays"),
+        F.count_if(F.col("end").isNull()).alias("open_stays"), F.percentile(days, 0.5).alias("median_days"))

@@ -64,19 +64,13 @@ def module_records(spark: SparkSession, root: str) -> DataFrame:
     """Current records of every module with properties typed by the catalogue
     (as JSON text of the typed record, since modules differ in shape)."""
     fields = discovered_fields(spark, root)
-    cur = crm.crm_objects_current(spark, root)
-    props = F.from_json("properties", "map<string,string>")
-    parts = []
+    current = crm.crm_objects_current(spark, root).withColumn("_props", F.from_json("properties", "map<string,string>"))
+    record = F.col("properties")  # modules that the catalogue lacks keep their fields as text
     for module, defs in fields.items():
-        typed = F.struct(*[_typed(F.nullif(props[name], F.lit("")), kind, multi).alias(name)
+        typed = F.struct(*[_typed(F.nullif(F.col("_props")[name], F.lit("")), kind, multi).alias(name)
                            for name, kind, multi in defs])
-        parts.append(cur.filter(F.col("object_type") == module).select(
-            F.col("object_type").alias("module"), "id", "updated_at",
-            F.to_json(typed).alias("record")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        record = F.when(F.col("object_type") == module, F.to_json(typed)).otherwise(record)
+    return current.select(F.col("object_type").alias("module"), "id", "updated_at", record.alias("record"))
 
 
 def deleted_records(spark: SparkSession, root: str) -> DataFrame:

@@ -146,3 +146,21 @@ SELECT DISTINCT * FROM (
          removed_reason IS NOT NULL OR deleted_at IS NOT NULL
   FROM chat_messages) WHERE sequence IS NOT NULL
 """
+
+DEAL_STAGE_DURATIONS = f"""
+WITH history AS ({CRM_OBJECTS_HISTORY}),
+versions AS (
+  SELECT id, valid_from, valid_to, nullif(json_extract_string(properties, '$.dealstage'), '') AS stage
+  FROM history WHERE object_type = 'deals'),
+marked AS (
+  SELECT *, CASE WHEN lag(valid_to) OVER w = valid_from AND lag(stage) OVER w IS NOT DISTINCT FROM stage
+    THEN 0 ELSE 1 END AS starts
+  FROM versions WINDOW w AS (PARTITION BY id ORDER BY valid_from)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY valid_from) AS stay FROM marked),
+stays AS (
+  SELECT id, stage, min(valid_from) AS first_at, bool_or(valid_to IS NULL) AS is_open, max(valid_to) AS last_at
+  FROM numbered WHERE stage IS NOT NULL GROUP BY id, stage, stay)
+SELECT stage, count(DISTINCT id) AS deals, count(*) AS stays, count_if(is_open) AS open_stays,
+  median(CASE WHEN NOT is_open THEN (epoch_us(last_at) - epoch_us(first_at)) / 86.4e9 END) AS median_days
+FROM stays GROUP BY stage
+"""
