@@ -139,13 +139,13 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     anchor = min(window, max(ANCHOR, window - 61))  # a run's windows fit into the bits of a long
     runs = stored(_runs(documents, window, anchor), "window-runs")
     # Equal windows have equal minimisers, so a minimiser seen once has no repeated window.
-    # Counts are stored before each join: Spark can then split the rows of a hot minimiser.
+    # Stored before the join: Spark can then split the rows of a hot minimiser.
     seen = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     shared = stored(runs.join(seen, "anchor"), "shared-runs")
-    different = stored(shared.groupBy("anchor", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("_key_a", "_key_b", "start", "windows")).alias("one")), "different-runs")
-    kinds = stored(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")), "anchor-kinds")
-    different = different.join(kinds, "anchor")
+    different = shared.groupBy("anchor", "digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("_key_a", "_key_b", "start", "windows")).alias("one"))
+    kinds = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    different = stored(different.join(kinds, "anchor"), "different-runs")
     # Where all runs of a minimiser are equal, every window repeats.
     equal = different.where("kinds = 1").select(
         "anchor", "digest", F.expr("shiftleft(1L, one.windows) - 1").alias("bits"))
