@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def explode_children(df: DataFrame, path: str, carry: dict[str, str],
                      index: str | None = None, where: Column | None = None) -> DataFrame:
@@ -155,3 +157,20 @@ def flatten_tree(nodes: DataFrame, node_id: str, parent: str, name: str,
     lost = nodes.filter(F.col(node_id).isNull()).select(
         node_id, parent, name, F.lit("no id").alias("reason"))
     return flat, left_out.unionByName(lost)
+
+
+def ancestors(tree: DataFrame, node: str, parent: str) -> DataFrame:
+    """Pairs (node, ancestor) of a tree, each node being an ancestor of itself.
+
+    Each step doubles the distance covered, so a tree of depth d takes log2(d)
+    steps.  Roots have a null or empty parent; there must be no cycles.
+    """
+    checkpoint_root(tree.sparkSession)
+    pairs = tree.select(node, F.col(node).alias("ancestor"))
+    jumps = tree.where(F.col(parent) != "").select(F.col(node).alias("_from"), F.col(parent).alias("_to")).checkpoint()
+    while not jumps.isEmpty():
+        higher = pairs.join(jumps, F.col("ancestor") == F.col("_from")).select(node, F.col("_to").alias("ancestor"))
+        pairs = pairs.unionByName(higher).checkpoint()
+        onward = jumps.select(F.col("_from").alias("_to"), F.col("_to").alias("_next"))
+        jumps = jumps.join(onward, "_to").select("_from", F.col("_next").alias("_to")).checkpoint()
+    return pairs

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import to_bool, to_double, to_timestamp_any, utc_instant
@@ -20,6 +20,7 @@ from tidemark.operators import incremental as W
 from tidemark.operators.cdc import apply_changes, apply_history, split_rejected
 from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
 from tidemark.operators.quality import check_contract, reconcile
+from tidemark.session import scratch_path
 from tidemark.tables import read_table
 
 KEYS = ["object_type", "id"]
@@ -150,6 +151,40 @@ def crm_association_bridge(spark: SparkSession, root: str) -> DataFrame:
                       "to_id", "association_type")
 
 
+# Text properties of the contacts table, and its associations by column.
+CONTACT_TEXTS = ("firstname", "lastname", "email", "lifecyclestage")
+CONTACT_LINKS = {"company_ids": "companies", "deal_ids": "deals", "ticket_ids": "tickets"}
+
+
+def _linked_ids(associations: Column, relation: str) -> Column:
+    """Ids of one association, in order; an empty array where there are none."""
+    entry = F.try_variant_get(associations, f"$.{relation}", "variant")
+    entries = F.coalesce(F.try_variant_get(entry, "$.results", "array<variant>"), F.try_variant_get(entry, "$", "array<variant>"))
+    ids = F.transform(entries, lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.try_variant_get(e, "$.id", "string"))
+                      .otherwise(F.try_variant_get(e, "$", "string")))
+    return F.coalesce(F.array_compact(ids), F.array().cast("array<string>"))
+
+
+def contacts(objects: DataFrame) -> DataFrame:
+    """Current objects to the flat table of contacts: typed fields, and an array of ids per association."""
+    rows = objects.where("object_type = 'contacts'").withColumns({
+        "_fields": F.from_json("properties", "map<string,string>"), "_links": F.try_parse_json("associations")})
+
+    def field(name: str) -> Column:
+        return F.nullif(F.col("_fields")[name], F.lit(""))
+
+    return rows.select("id", "created_at", "updated_at", *[field(name).alias(name) for name in CONTACT_TEXTS],
+                       to_double(field("annualrevenue")).alias("annualrevenue"),
+                       *[_linked_ids(F.col("_links"), relation).alias(name) for name, relation in CONTACT_LINKS.items()])
+
+
+def crm_contacts_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the table of current contacts to ``target`` (by default a new scratch folder) and read it."""
+    target = target or scratch_path(spark, "contacts")
+    contacts(crm_objects_current(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def _cursor_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "crm_changes")
     return raw.select("object_type", "id", "archived", utc_instant("updated_at").alias("updated_at"),

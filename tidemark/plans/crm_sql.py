@@ -164,3 +164,20 @@ SELECT stage, count(DISTINCT id) AS deals, count(*) AS stays, count_if(is_open)
   median(CASE WHEN NOT is_open THEN (epoch_us(last_at) - epoch_us(first_at)) / 86.4e9 END) AS median_days
 FROM stays GROUP BY stage
 """
+
+
+def _linked_ids(relation: str) -> str:
+    entry = f"CASE WHEN json_valid(associations) THEN json_extract(associations, '$.{relation}') END"
+    entries = f"CASE json_type({entry}) WHEN 'OBJECT' THEN json_extract({entry}, '$.results') ELSE {entry} END"
+    return f"""coalesce(list_filter(list_transform(TRY_CAST({entries} AS JSON[]),
+      lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN e->>'id' ELSE e->>'$' END), lambda i: i IS NOT NULL), [])"""
+
+
+CRM_CONTACTS_TABLE = "WITH" + _CURRENT + f"""
+SELECT id, created_at, updated_at, nullif(properties->>'firstname', '') AS firstname,
+  nullif(properties->>'lastname', '') AS lastname, nullif(properties->>'email', '') AS email,
+  nullif(properties->>'lifecyclestage', '') AS lifecyclestage,
+  TRY_CAST(properties->>'annualrevenue' AS DOUBLE) AS annualrevenue,
+  {_linked_ids("companies")} AS company_ids, {_linked_ids("deals")} AS deal_ids, {_linked_ids("tickets")} AS ticket_ids
+FROM cur WHERE object_type = 'contacts'
+"""

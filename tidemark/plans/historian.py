@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import blank_to_null, to_double
@@ -18,7 +18,7 @@ from tidemark.operators import series as S
 from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import date_chunks
 from tidemark.operators.merge import KeyedState, current_rows, merge_batch, read_if_written, rebuild_touched
-from tidemark.operators.relate import flatten_tree, map_to_rows, references
+from tidemark.operators.relate import ancestors, flatten_tree, map_to_rows, references
 from tidemark.session import checkpoint_root
 from tidemark.tables import read_table
 
@@ -192,6 +192,16 @@ def tag_calculated_interval(spark: SparkSession, root: str) -> DataFrame:
     return S.interval_average(_points(spark, root), KEY, TIME, "value", dt.timedelta(minutes=15))
 
 
+def tag_daily_calculations(spark: SparkSession, root: str) -> DataFrame:
+    """Least, greatest, range, count and standard deviation of the points per
+    tag and UTC day, one row for each; gaps between points don't matter."""
+    daily = _points(spark, root).groupBy(KEY, F.to_date(TIME).alias("day")).agg(
+        F.min("value").alias("Minimum"), F.max("value").alias("Maximum"),
+        F.count(F.lit(1)).cast("double").alias("Count"), F.stddev_pop("value").alias("StdDev"))
+    daily = daily.withColumn("Range", F.col("Maximum") - F.col("Minimum"))
+    return daily.unpivot([KEY, "day"], ["Minimum", "Maximum", "Range", "Count", "StdDev"], "calculation_type", "value")
+
+
 def tag_latest_value(spark: SparkSession, root: str) -> DataFrame:
     """The newest good point of every tag, with its units."""
     return S.latest(_points(spark, root), KEY, TIME, ["value", "units"])
@@ -305,6 +315,44 @@ def event_frames_in_range(spark: SparkSession, root: str) -> DataFrame:
     return fr.filter(hit).select(FRAME_KEY, "start_time", "end_time", "primary_element_webid")
 
 
+def _merged_stops(stops: DataFrame) -> DataFrame:
+    """Overlapping and adjoining stops of an element within one day as one stop."""
+    by_start = Window.partitionBy("element_webid", "day").orderBy("start_us", "end_us")
+    reached = F.max("end_us").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (reached.isNull() | (F.col("start_us") > reached)).cast("int")
+    return stops.withColumn("_opens", opens).withColumn("_stop", F.sum("_opens").over(by_start)).groupBy(
+        "element_webid", "day", "_stop").agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")).drop("_stop")
+
+
+def asset_downtime_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Downtime frames and hours per asset, with everything below it.
+
+    Stops are cut at midnight, so that overlaps are resolved per asset and
+    day: an asset at the top gathers one day of stops in a task, never all.
+    They are merged per asset before they are copied to the assets above.
+    """
+    frames = current_frames(spark, root).where("template_name = 'Downtime' and start_time is not null")
+    last_read = read_table(spark, root, "event_frames").select(F.max("ingestion_timestamp")).scalar()
+    frames = frames.select(F.col("primary_element_webid").alias("element_webid"), F.unix_micros("start_time").alias("start_us"),
+                           F.unix_micros(F.coalesce("end_time", last_read)).alias("end_us")).where("end_us >= start_us")
+    tree = asset_hierarchy(spark, root)
+    above = ancestors(tree, "element_webid", "parent_webid")
+
+    def lifted(rows: DataFrame) -> DataFrame:
+        return rows.join(above, "element_webid").drop("element_webid").withColumnRenamed("ancestor", "element_webid")
+
+    counts = lifted(frames.groupBy("element_webid").agg(F.count(F.lit(1)).alias("frames"))).groupBy(
+        "element_webid").agg(F.sum("frames").alias("frame_count"))
+    day_us = 86_400 * S.MICROS
+    days = F.sequence(F.floor(F.col("start_us") / day_us), F.floor(F.col("end_us") / day_us))
+    pieces = frames.withColumn("day", F.explode(days)).select(
+        "element_webid", "day", F.greatest("start_us", F.col("day") * day_us).alias("start_us"),
+        F.least("end_us", (F.col("day") + 1) * day_us).alias("end_us"))
+    hours = _merged_stops(lifted(_merged_stops(pieces))).groupBy("element_webid").agg(
+        (F.sum(F.col("end_us") - F.col("start_us")) / (3600 * S.MICROS)).alias("downtime_hours"))
+    return tree.select("element_webid", "name", "depth").join(counts, "element_webid").join(hours, "element_webid")
+
+
 def event_frame_references(spark: SparkSession, root: str) -> DataFrame:
     """Every element a frame references, labelled primary or referenced."""
     return references(current_frames(spark, root), FRAME_KEY, "primary_element_webid",

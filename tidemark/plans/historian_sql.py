@@ -128,6 +128,13 @@ SELECT tag_webid, make_timestamp((epoch_us(ts) // 900000000) * 900000000) AS int
 FROM pts GROUP BY ALL
 """
 
+TAG_DAILY_CALCULATIONS = "WITH" + _GOOD_POINTS + r""",
+daily AS (SELECT tag_webid, CAST(ts AS DATE) AS day, min(value) AS lo, max(value) AS hi, count(*) AS n,
+                 stddev_pop(value) AS sd FROM pts GROUP BY ALL)
+SELECT tag_webid, day, unnest(['Minimum', 'Maximum', 'Range', 'Count', 'StdDev']) AS calculation_type,
+       unnest([lo, hi, hi - lo, CAST(n AS DOUBLE), sd]) AS value FROM daily
+"""
+
 TAG_LATEST_VALUE = "WITH" + _GOOD_POINTS + r"""
 SELECT tag_webid, ts AS "timestamp", value, units FROM (
   SELECT *, row_number() OVER (PARTITION BY tag_webid ORDER BY ts DESC) AS r FROM pts) WHERE r = 1
@@ -227,3 +234,23 @@ SELECT event_frame_webid,
   CASE WHEN json_type(attributes, '$.Shift') = 'VARCHAR' THEN json_extract_string(attributes, '$.Shift') END AS shift
 FROM frames
 """
+
+# Stops are ordered by start; a stop adds what lies after the latest end so far.
+ASSET_DOWNTIME_ROLLUP = "WITH RECURSIVE" + _FRAMES + ", tree AS (" + ASSET_HIERARCHY + r"""),
+above AS (
+  SELECT element_webid, element_webid AS ancestor, parent_webid AS next FROM tree
+  UNION ALL
+  SELECT a.element_webid, t.element_webid, t.parent_webid FROM above a JOIN tree t ON t.element_webid = a.next),
+stops AS (
+  SELECT a.ancestor AS element_webid, event_frame_webid, epoch_us(start_time) AS s,
+    epoch_us(coalesce(end_time, (SELECT max(ingestion_timestamp) FROM event_frames))) AS e
+  FROM frames f JOIN above a ON a.element_webid = f.primary_element_webid
+  WHERE template_name = 'Downtime' AND start_time IS NOT NULL),
+added AS (
+  SELECT element_webid, greatest(0, e - greatest(s, coalesce(max(e) OVER (
+    PARTITION BY element_webid ORDER BY s, e, event_frame_webid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s))) AS us
+  FROM stops WHERE e >= s)
+SELECT element_webid, any_value(name) AS name, any_value(depth) AS depth, count(*) AS frame_count,
+  CAST(sum(us) AS DOUBLE) / 3.6e9 AS downtime_hours
+FROM added JOIN tree USING (element_webid) GROUP BY element_webid
+"""

@@ -1,8 +1,9 @@
-"""Mobile install attribution reports: per-app CSV exports by day.
+"""Mobile install attribution: install, in-app and uninstall report rows.
 
-Reports are read for a date range widened by a look-back, so installs that
-the source files late are picked up; re-read rows fall out by their key.
-The app list is applied as a snapshot.
+The reports export whole days, and some days again with corrected values, so
+a row is identified by app, report, device, event time and event name, and its
+latest export counts.  Reads go back a look-back before the wanted range, so
+rows that the source files late are picked up.
 """
 
 from __future__ import annotations
@@ -13,36 +14,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import to_bool, to_double, utc_instant
-from tidemark.operators.cdc import diff_snapshot
-from tidemark.sources.files import read_csv_export
+from tidemark.operators.cdc import latest_per_key
+from tidemark.tables import read_table
 
-# Typed columns of an install report; other columns stay text.
+# Typed columns of an install report file; other columns stay text.
 REPORT_CASTS = {"event_time": utc_instant, "event_revenue": to_double, "wifi": to_bool}
-REPORT_KEY = ["app_id", "appsflyer_id", "event_time", "event_name"]
-
-
-def read_install_reports(spark: SparkSession, export_root: str) -> DataFrame:
-    """Every install report under ``export_root/<app>/<day>/*.csv``, typed,
-    with the app id and report day taken from the folder names."""
-    df = read_csv_export(spark, f"{export_root.rstrip('/')}/*/*/*.csv", REPORT_CASTS)
-    parts = F.split(F.col("source_file"), "/")
-    return df.withColumn("app_id", F.element_at(parts, -3)).withColumn(
-        "report_day", F.to_date(F.element_at(parts, -2)))
-
-
-def installs_in_range(reports: DataFrame, start: dt.datetime, end: dt.datetime,
-                      lookback: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
-    """Installs with start - lookback < event_time <= end, one row per
-    (app, device id, event time, event name); the earliest file wins."""
-    utc = dt.timezone.utc
-    lo, hi = (start - lookback).replace(tzinfo=utc), end.replace(tzinfo=utc)
-    days = (F.col("report_day") >= F.lit((start - lookback).date())) & (F.col("report_day") <= F.lit(end.date()))
-    sel = reports.filter(days & (F.col("event_time") > F.lit(lo)) & (F.col("event_time") <= F.lit(hi)))
-    first = F.min_by(F.struct(*[c for c in sel.columns if c not in REPORT_KEY]), F.col("source_file"))
-    return sel.groupBy(*REPORT_KEY).agg(first.alias("__r")).select(*REPORT_KEY, "__r.*")
-
-
-def app_changes(previous_apps: DataFrame, reports: DataFrame) -> DataFrame:
-    """The app list as a snapshot: apps seen in the reports against the stored list."""
-    current = reports.select("app_id").distinct().withColumn("listed", F.lit(True))
-    return diff_snapshot(previous_apps.withColumn("listed", F.lit(True)), current, ["app_id"], ["listed"])
+REPORT_KEY = ["app_id", "report", "install_id", "event_time", "event_name"]
+INSTALL_REPORTS = ("installs_report", "organic_installs_report")
+IN_APP_REPORTS = ("in_app_events_report", "organic_in_app_events_report")
+
+
+def current_reports(exported: DataFrame) -> DataFrame:
+    """One typed row per report row: its latest export, with empty text as null."""
+    text = [f.name for f in exported.schema if f.dataType.typeName() == "string" and f.name not in REPORT_KEY]
+    latest = latest_per_key(exported, REPORT_KEY, [F.col("exported_at")], method="window")
+    return latest.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text}).withColumn(
+        "event_revenue", to_double("event_revenue"))
+
+
+def in_range(reports: DataFrame, start: dt.datetime, end: dt.datetime,
+             lookback: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """Report rows with start - lookback < event_time <= end (UTC)."""
+    lo, hi = ((t.replace(tzinfo=dt.timezone.utc)) for t in (start - lookback, end))
+    return reports.where((F.col("event_time") > F.lit(lo)) & (F.col("event_time") <= F.lit(hi)))
+
+
+def app_list(landed: DataFrame) -> DataFrame:
+    """The listed apps, one row each."""
+    return landed.where("app is not null").select("app.*").dropDuplicates(["app_id"])
+
+
+def install_attribution_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows of every report, with the name and platform of their app.
+
+    Apps that the app list lacks keep their rows, with nulls for both.
+    """
+    apps = app_list(read_table(spark, root, "landed_records")).select("app_id", "app_name", "platform")
+    return current_reports(read_table(spark, root, "install_reports")).join(apps, "app_id", "left")
+
+
+def install_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per app, install day and media source, and how many of them used
+    the app exactly 1, 7 and 30 days after their install.
+
+    A device's first install row decides its day and source.  Rows of a device
+    are first reduced to that row and to the days with in-app events.
+    """
+    rows = current_reports(read_table(spark, root, "install_reports"))
+    is_install = F.col("report").isin(*INSTALL_REPORTS)
+    install = F.struct("event_time", "report", "event_name", "media_source")  # the paid report sorts first
+    devices = rows.where(is_install | F.col("report").isin(*IN_APP_REPORTS)).groupBy("app_id", "install_id").agg(
+        F.min(F.when(is_install, install)).alias("first"),
+        F.collect_set(F.when(~is_install, F.to_date("event_time"))).alias("days")).where("first is not null")
+    day = F.to_date("first.event_time")
+    returned = {f"retained_day_{n}": F.count_if(F.array_contains("days", F.date_add("install_date", n)))
+                for n in (1, 7, 30)}
+    return devices.select("app_id", day.alias("install_date"), "days", F.coalesce(
+        "first.media_source", F.lit("organic")).alias("media_source")).groupBy(
+        "app_id", "install_date", "media_source").agg(
+        F.count(F.lit(1)).alias("installs"), *[count.alias(name) for name, count in returned.items()])
