@@ -98,13 +98,13 @@ def apply_changes(changes: DataFrame, keys, sequence: str, is_delete: str | None
 
 
 def apply_history(changes: DataFrame, keys, sequence: str, payload: Sequence[str],
-                  is_delete: str | None = None, tiebreak: Sequence[Column] = ()) -> DataFrame:
+                  is_delete: str | None = None, tiebreak: Sequence[Column] = (), collapse: bool = True) -> DataFrame:
     """SCD type 2: one row per version with ``valid_from`` and ``valid_to``.
 
     Per key and sequence one change survives (a delete beats upserts, then the
     tie-break).  Each surviving upsert opens a version that lasts until the
     next surviving change; consecutive upserts with equal ``payload`` collapse
-    into the earlier one; a delete opens nothing.  ``is_current`` is true for
+    into the earlier one unless ``collapse`` is false; a delete opens nothing.  ``is_current`` is true for
     the open version.
     """
     keys = _names(keys)
@@ -120,7 +120,7 @@ def apply_history(changes: DataFrame, keys, sequence: str, payload: Sequence[str
     prev = F.lag(body).over(by_key)
     kept = per_seq.withColumn(
         "__keep",
-        F.col("__del") | prev.isNull() | prev["__del"] | ~prev.eqNullSafe(body),
+        F.lit(not collapse) | F.col("__del") | prev.isNull() | prev["__del"] | ~prev.eqNullSafe(body),
     ).filter("__keep")
     versions = kept.withColumn("valid_to", F.lead("valid_from").over(by_key))
     return versions.filter(~F.col("__del")).select(

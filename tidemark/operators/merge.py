@@ -27,6 +27,7 @@ from tidemark.operators.cdc import latest_per_key
 from tidemark.session import checkpoint_root
 
 BUCKET = "bucket"
+CHANGED_IN_RUN = "changed_in_run"
 
 
 @dataclass(frozen=True)
@@ -64,20 +65,47 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_batch(batch: DataFrame, target: str, state: KeyedState) -> None:
-    """Merge one batch of accepted change rows into the state table."""
+def _in_buckets_of(staged: DataFrame) -> Column:
+    """Condition for rows in the buckets that ``staged`` touches.
+
+    The values are literals, one per bucket at most, so a scan of a stored
+    table skips all other buckets.
+    """
+    return F.col(BUCKET).isin([row[0] for row in staged.select(BUCKET).distinct().collect()])
+
+
+def merge_batch(batch: DataFrame, target: str, state: KeyedState, run: int | None = None,
+                published: Sequence[Column] = ()) -> None:
+    """Merge one batch of accepted change rows into the state table.
+
+    With ``run``, the table also keeps in ``changed_in_run`` the run that last
+    changed any of the ``published`` columns of a row.  Merging a run again
+    changes nothing.
+    """
     spark = batch.sparkSession
     staged = batch.withColumn(BUCKET, state.bucket_expr())
     stored = read_if_written(spark, target)
+    rows = staged
     if stored is not None:
-        touched = staged.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi").select(*staged.columns)
-        staged = old.unionByName(staged)
-    merged = latest_per_key(staged, [*state.keys, BUCKET],
+        stored = stored.where(_in_buckets_of(staged))
+        rows = stored.select(*staged.columns).unionByName(staged)
+    merged = latest_per_key(rows, [*state.keys, BUCKET],
                             [F.col(c) for c in state.order], pick=state.pick)
+    if run is not None:
+        merged = _with_changing_run(merged, stored, [*state.keys, BUCKET], run, F.struct(*published))
     _overwrite_buckets(merged, target)
 
 
+def _with_changing_run(merged: DataFrame, stored: DataFrame | None, keys: list[str], run: int,
+                       published: Column) -> DataFrame:
+    if stored is None:
+        return merged.withColumn(CHANGED_IN_RUN, F.lit(run))
+    before = stored.select(*keys, published.alias("_before"), F.col(CHANGED_IN_RUN).alias("_run"))
+    same = F.col("_run").isNotNull() & published.eqNullSafe(F.col("_before"))
+    return merged.join(before, keys, "left").withColumn(
+        CHANGED_IN_RUN, F.when(same, F.col("_run")).otherwise(F.lit(run))).drop("_before", "_run")
+
+
 def current_rows(spark: SparkSession, target: str, is_delete: str | None = None) -> DataFrame:
     """The live rows of a state table (tombstones dropped, bucket column removed)."""
     df = spark.read.parquet(target).drop(BUCKET)
@@ -94,7 +122,8 @@ def rebuilt_rows(spark: SparkSession, target: str) -> DataFrame:
 def _overwrite_buckets(df: DataFrame, target: str) -> None:
     checkpoint_root(df.sparkSession)
     df = df.checkpoint()
-    (df.repartition(BUCKET).write.mode("overwrite")
+    # Rebalancing gathers small buckets and splits large ones over several tasks.
+    (df.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
 
 
@@ -105,10 +134,14 @@ def rebuild_touched(batch: DataFrame, log: str, target: str, state: KeyedState,
     whole log with ``build`` and overwrite those buckets of ``target``."""
     spark = batch.sparkSession
     staged = batch.withColumn(BUCKET, state.bucket_expr()).withColumn("batch_id", F.lit(batch_id))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(log))
+    # Sorted by bucket, so that later reads skip the row groups of other buckets.
+    (staged.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
+    logged = read_if_written(spark, log)
+    if logged is None:  # no batch had any row yet
+        return
     touched = staged.select(BUCKET).distinct()
-    rows = spark.read.parquet(log).join(touched, BUCKET, "left_semi").drop("batch_id")
+    rows = logged.where(_in_buckets_of(staged)).drop("batch_id")
     checkpoint_root(spark)
     rebuilt = build(rows.drop(BUCKET)).withColumn(BUCKET, state.bucket_expr()).checkpoint()
     # Overwriting leaves a bucket alone when it gets no rows, so one that lost

@@ -44,11 +44,16 @@ def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     })
 
 
+def object_fields() -> list[Column]:
+    """The columns of ``crm_objects_current``, over rows of the object state."""
+    return [*map(F.col, KEYS), utc_instant("created_at").alias("created_at"), F.col("seq").alias("updated_at"),
+            F.col("properties"), F.col("associations")]
+
+
 def current_objects(changes: DataFrame) -> DataFrame:
     """SCD type 1 over accepted change rows (with ``seq``)."""
     cur = apply_changes(changes, KEYS, "seq", is_delete="archived", tiebreak=[F.col(c) for c in TIEBREAK])
-    return cur.select(*KEYS, utc_instant("created_at").alias("created_at"),
-                      F.col("seq").alias("updated_at"), "properties", "associations")
+    return cur.select(*object_fields())
 
 
 # Stored current state: one row per key, deletes kept as tombstones.
@@ -71,8 +76,7 @@ def write_current(raw: DataFrame, target: str, quarantine: str | None = None) ->
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The live objects of a stored current state, in the shape of ``crm_objects_current``."""
     rows = current_rows(spark, target, is_delete="archived")
-    return rows.select(*KEYS, utc_instant("created_at").alias("created_at"),
-                       F.col("seq").alias("updated_at"), "properties", "associations")
+    return rows.select(*object_fields())
 
 
 def build_history(changes: DataFrame) -> DataFrame:

@@ -1,99 +1,86 @@
-"""CRM modules discovered from the field catalogue.
-
-Each object type is a module; its fields and their types come from the
-catalogue, so a record's properties are typed by a schema generated from
-the catalogue rather than declared in code.  Unknown types stay text,
-lookups become structs, and multi-select picklists become arrays.  Archived
-records form the module's deleted-record list, and associations become
-junction rows.
+"""Records of CRM modules, their line items and links, and deleted-record lists.
+
+Modules are discovered from the records themselves.  Most modules are change
+feeds sequenced by modification time; those without one (roles, profiles) come
+as full listings, of which the latest counts.  Deletions arrive in a list of
+their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.coerce import to_bool, to_double, to_timestamp_any
-from tidemark.operators.relate import junction
-from tidemark.plans import crm
+from tidemark.operators.cdc import apply_changes, apply_history, latest_per_key, split_rejected
+from tidemark.operators.merge import KeyedState
 from tidemark.tables import read_table
 
+KEYS = ["module", "record_id"]
+# Modules without modification times.
+LISTED_MODULES = ("Roles", "Profiles")
+RECORD_STATE = KeyedState(keys=tuple(KEYS), order=("sequence",))
+_DETAILS = ("name", "owner_id", "fields")
+
+
+def record_changes(records: DataFrame) -> DataFrame:
+    """Record versions of the modules with modification times, in the common change shape."""
+    return records.where(~F.coalesce(F.col("module").isin(*LISTED_MODULES), F.lit(False))).select(
+        *KEYS, F.col("modified_time").alias("sequence"), F.lit(False).alias("is_delete"), "name",
+        F.col("owner.id").alias("owner_id"), "fields", "fetched_at")
+
+
+def deletion_changes(landed: DataFrame) -> DataFrame:
+    """The deleted-record list in the common change shape."""
+    entry = landed.where("module_deletion is not null").select("module_deletion.*")
+    return entry.where(~F.coalesce(F.col("module").isin(*LISTED_MODULES), F.lit(False))).select(
+        *KEYS, F.col("deleted_time").cast("timestamp").alias("sequence"), F.lit(True).alias("is_delete"),
+        *[F.lit(None).cast("string").alias(c) for c in _DETAILS], F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+
+
+def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantined) changes; quarantined ones carry a reason."""
+    return split_rejected(changes, {"missing key": F.col("module").isNull() | F.col("record_id").isNull(),
+                                    "missing sequence": F.col("sequence").isNull()})
+
+
+def record_versions(changes: DataFrame) -> DataFrame:
+    """SCD type 2 versions; a version with the content of the one before stays a version."""
+    return apply_history(changes, KEYS, "sequence", _DETAILS, is_delete="is_delete", tiebreak=[F.col("fetched_at")],
+                         collapse=False)
+
 
-def field_type(kind: str, multi: bool) -> str:
-    """Spark type of a catalogue field type."""
-    if kind == "number":
-        return "double"
-    if kind == "bool":
-        return "boolean"
-    if kind in ("date", "datetime"):
-        return "timestamp"
-    if kind == "enumeration" and multi:
-        return "array<string>"
-    if kind == "object_coordinates":
-        return "struct<lat: double, lon: double>"
-    return "string"
-
-
-def _typed(value: Column, kind: str, multi: bool) -> Column:
-    if kind == "number":
-        return to_double(value)
-    if kind == "bool":
-        return to_bool(value)
-    if kind in ("date", "datetime"):
-        return to_timestamp_any(value)
-    if kind == "enumeration" and multi:
-        return F.split(value, ";")
-    if kind == "object_coordinates":
-        return F.from_json(value, "struct<lat: double, lon: double>")
-    return value
-
-
-def discovered_fields(spark: SparkSession, root: str) -> dict[str, list[tuple[str, str, bool]]]:
-    """Module -> [(field, type, multi_select)], resolved once on the driver from
-    the field catalogue (metadata: one row per field, not per record)."""
-    rows = read_table(spark, root, "crm_properties").select(
-        "object_type", "name", "type", "multi_select").dropDuplicates(["object_type", "name"]).orderBy(
-        "object_type", "name").collect()
-    out: dict[str, list] = {}
-    for r in rows:
-        out.setdefault(r.object_type, []).append((r.name, r.type, bool(r.multi_select)))
-    return out
-
-
-def module_records(spark: SparkSession, root: str) -> DataFrame:
-    """Current records of every module with properties typed by the catalogue
-    (as JSON text of the typed record, since modules differ in shape)."""
-    fields = discovered_fields(spark, root)
-    current = crm.crm_objects_current(spark, root).withColumn("_props", F.from_json("properties", "map<string,string>"))
-    record = F.col("properties")  # modules that the catalogue lacks keep their fields as text
-    for module, defs in fields.items():
-        typed = F.struct(*[_typed(F.nullif(F.col("_props")[name], F.lit("")), kind, multi).alias(name)
-                           for name, kind, multi in defs])
-        record = F.when(F.col("object_type") == module, F.to_json(typed)).otherwise(record)
-    return current.select(F.col("object_type").alias("module"), "id", "updated_at", record.alias("record"))
-
-
-def deleted_records(spark: SparkSession, root: str) -> DataFrame:
-    """Per module, records whose last change is a delete, with the delete time."""
-    accepted, _ = crm.split_feed(read_table(spark, root, "crm_changes"))
-    last = accepted.groupBy(*crm.KEYS).agg(F.max_by(F.struct("archived", "seq"), F.struct("seq", "archived")).alias("l"))
-    return last.filter("l.archived").select(F.col("object_type").alias("module"), "id",
-                                             F.col("l.seq").alias("deleted_time"))
-
-
-def junction_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Junction rows between current records and their related records."""
-    bridge = crm.crm_association_bridge(spark, root)
-    return junction(bridge.select(F.col("id").alias("_parent_id"), F.col("object_type").alias("_parent_module"),
-                                  F.col("to_id").alias("related_id"), F.col("to_type").alias("related_module")),
-                    "_parent_id", "related_id").withColumnRenamed("junction_id", "_junction_id")
+def _current_records(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """The latest version of each record that still exists, with all its columns."""
+    fed = records.where(~F.col("module").isin(*LISTED_MODULES)).select(
+        "*", F.col("modified_time").alias("sequence"), F.lit(False).alias("is_delete"))
+    deleted = deletion_changes(landed).select(*KEYS, "sequence", "is_delete", "fetched_at")
+    accepted, _ = split_changes(fed.unionByName(deleted, allowMissingColumns=True))
+    current = apply_changes(accepted, KEYS, "sequence", is_delete="is_delete", tiebreak=[F.col("fetched_at")])
+    listed = records.where(F.col("module").isin(*LISTED_MODULES))
+    newest = listed.groupBy("module").agg(F.max("fetched_at").alias("fetched_at"))
+    listing = latest_per_key(listed.join(newest, ["module", "fetched_at"], "left_semi"), KEYS, [F.col("fetched_at")])
+    return current.select(*records.columns).unionByName(listing.select(*records.columns))
 
 
 def crm_module_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed current records of every discovered module, with a deleted flag
-    row for records deleted since."""
-    recs = module_records(spark, root).withColumn("is_deleted", F.lit(False))
-    dels = deleted_records(spark, root).select(
-        "module", "id", F.col("deleted_time").alias("updated_at"),
-        F.lit(None).cast("string").alias("record"), F.lit(True).alias("is_deleted"))
-    return recs.unionByName(dels)
+    """Rows of the tables that each module fills, with their content as JSON text.
+
+    ``kind`` is ``record``, ``line_item`` (a row of a record's subform), ``link``
+    (a related record) or ``deletion``; ``item_id`` tells the rows of a record apart.
+    """
+    landed = read_table(spark, root, "landed_records")
+    current = _current_records(read_table(spark, root, "module_records"), landed)
+    owner = [F.col("owner.id").alias("owner_id"), F.col("owner.name").alias("owner_name")]
+    record = F.struct(F.lit("record").alias("kind"), F.lit(None).cast("string").alias("item_id"),
+                      F.to_json(F.struct("name", *owner, "fields")).alias("content"))
+    items = F.transform("line_items", lambda e: F.struct(F.lit("line_item").alias("kind"), e["id"].alias("item_id"),
+                                                         F.to_json(e).alias("content")))
+    links = F.transform("related", lambda e: F.struct(
+        F.lit("link").alias("kind"), F.concat_ws("/", e["module"], e["id"]).alias("item_id"), F.to_json(e).alias("content")))
+    parts = F.concat(F.array(record), F.coalesce(items, F.array()), F.coalesce(links, F.array()))
+    rows = current.select(*KEYS, "modified_time", F.explode(parts).alias("part")).select(*KEYS, "modified_time", "part.*")
+    deletions = landed.where("module_deletion is not null").select("module_deletion.*").groupBy(*KEYS).agg(
+        F.max(F.struct("deleted_time", "type")).alias("last")).select(
+        *KEYS, F.col("last.deleted_time").cast("timestamp").alias("modified_time"), F.lit("deletion").alias("kind"),
+        F.lit(None).cast("string").alias("item_id"), F.to_json(F.struct("last.type")).alias("content"))
+    return rows.unionByName(deletions).select(*KEYS, "kind", "item_id", "modified_time", "content")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import to_double, utc_instant
@@ -43,11 +43,14 @@ def _answered_questions():
 
 def survey_responses_current(spark: SparkSession, root: str) -> DataFrame:
     """One row per response id: its latest version with typed times."""
-    cur = current_responses(spark, root)
-    return cur.select("id", "survey_id", "collector_id", "response_status",
-                      utc_instant("date_created").alias("date_created"),
-                      F.col("modified").alias("date_modified"), "total_time",
-                      _answered_questions().alias("answered_questions"))
+    return current_responses(spark, root).select(*response_fields())
+
+
+def response_fields() -> list[Column]:
+    """The columns of ``survey_responses_current``, over rows of the response state."""
+    return [*map(F.col, ("id", "survey_id", "collector_id", "response_status")),
+            utc_instant("date_created").alias("date_created"), F.col("modified").alias("date_modified"),
+            F.col("total_time"), _answered_questions().alias("answered_questions")]
 
 
 # Stored responses: the latest modification wins per response id.

@@ -8,13 +8,17 @@ batch run over the same rows give equal tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.coerce import utc_instant
-from tidemark.plans import chat, crm, historian, product_events
-from tidemark.streaming.upsert import KeyedState, current_rows, upsert_stream
+from tidemark.operators.merge import rebuilt_rows
+from tidemark.plans import chat, crm, crm_modules, historian, product_events
+from tidemark.session import scratch_path
+from tidemark.streaming.upsert import KeyedState, current_rows, history_stream, upsert_stream
+from tidemark.tables import stream_table
 
 CRM_STATE = crm.CURRENT_STATE
 CHAT_STATE = chat.MESSAGE_STATE
@@ -44,13 +48,7 @@ def chat_sync_stream(messages: DataFrame, target: str, checkpoint: str,
 
 
 def chat_current_from_state(spark: SparkSession, target: str) -> DataFrame:
-    rows = current_rows(spark, target, is_delete="is_delete")
-    cur = rows.select(
-        *chat.KEYS, "team_id", "reply_to_id", utc_instant("created_at").alias("created_at"),
-        F.col("seq").alias("last_modified_at"), "from_user_id", "message_type", "body_content",
-        F.when(F.col("mentions").isNotNull(), F.size("mentions")).cast("int").alias("mention_count"),
-        F.when(F.col("reactions").isNotNull(), F.size("reactions")).cast("int").alias("reaction_count"))
-    return cur.select(*chat.CURRENT_COLUMNS)
+    return current_rows(spark, target, is_delete="is_delete").select(*chat.message_fields())
 
 
 def _series_prepare(batch: DataFrame):
@@ -91,3 +89,48 @@ def event_stream(lines: DataFrame, target: str, checkpoint: str,
 
 def events_from_state(spark: SparkSession, target: str) -> DataFrame:
     return current_rows(spark, target).select(*product_events.INGEST_COLUMNS)
+
+
+def module_history_stream(records: DataFrame, landed: DataFrame, log: str, target: str, checkpoint: str,
+                          quarantine: str | None = None) -> StreamingQuery:
+    """Merge the streams of module records and of their deletions into one version history."""
+    changes = crm_modules.record_changes(records).unionByName(crm_modules.deletion_changes(landed))
+    return history_stream(changes, crm_modules.split_changes, log, target, checkpoint, crm_modules.RECORD_STATE,
+                          crm_modules.record_versions, quarantine)
+
+
+# Each job below streams a whole raw table into new stored tables, up to the
+# rows present at its start, and returns the stored result.
+
+def _finished(spark: SparkSession, root: str, table: str, start: Callable[..., StreamingQuery]) -> str:
+    base = scratch_path(spark, f"stream-{table}")
+    start(stream_table(spark, root, table), f"{base}/target", f"{base}/checkpoint", f"{base}/quarantine").awaitTermination()
+    return f"{base}/target"
+
+
+def measurements_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The series table, kept by a stream of historian reads."""
+    return series_from_state(spark, _finished(spark, root, "measurements", series_stream))
+
+
+def crm_objects_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current CRM objects, kept by a stream of changes."""
+    return crm_current_from_state(spark, _finished(spark, root, "crm_changes", crm_upsert_stream))
+
+
+def chat_messages_stream_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The current chat messages, kept by a stream of changes."""
+    return chat_current_from_state(spark, _finished(spark, root, "chat_messages", chat_sync_stream))
+
+
+def product_events_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The event table, kept by a stream of export lines."""
+    return events_from_state(spark, _finished(spark, root, "product_events", event_stream))
+
+
+def crm_module_history_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The version history of module records, kept by the streams of records and of deletions."""
+    base = scratch_path(spark, "stream-modules")
+    module_history_stream(stream_table(spark, root, "module_records"), stream_table(spark, root, "landed_records"),
+                          f"{base}/log", f"{base}/target", f"{base}/checkpoint", f"{base}/quarantine").awaitTermination()
+    return rebuilt_rows(spark, f"{base}/target")

@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.merge import BUCKET, KeyedState, current_rows, merge_batch
+from tidemark.operators.merge import BUCKET, KeyedState, current_rows, merge_batch, rebuild_touched
 
-__all__ = ["BUCKET", "KeyedState", "current_rows", "merge_batch", "upsert_stream", "append_stream"]
+__all__ = ["BUCKET", "KeyedState", "current_rows", "merge_batch", "upsert_stream", "history_stream",
+           "append_stream"]
 
 
 def upsert_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
@@ -40,12 +41,32 @@ def upsert_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataF
     Offsets and committed batches live in ``checkpoint``; a restarted query
     resumes after the last committed batch and replays an uncommitted one.
     """
+    return _each_batch(changes, prepare, checkpoint, quarantine, available_now,
+                       lambda accepted, batch_id: merge_batch(accepted, target, state))
+
+
+def history_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
+                   log: str, target: str, checkpoint: str, state: KeyedState,
+                   build: Callable[[DataFrame], DataFrame], quarantine: str | None = None,
+                   available_now: bool = True) -> StreamingQuery:
+    """Start a stream that keeps a version history (SCD type 2) in ``target``.
+
+    Every micro-batch joins the change log, and ``build`` makes the versions of
+    the touched buckets anew from it, so late rows find the changes around
+    them.  Read the table with ``merge.rebuilt_rows``.
+    """
+    return _each_batch(changes, prepare, checkpoint, quarantine, available_now,
+                       lambda accepted, batch_id: rebuild_touched(accepted, log, target, state, build, str(batch_id)))
+
+
+def _each_batch(changes: DataFrame, prepare: Callable, checkpoint: str, quarantine: str | None, available_now: bool,
+                apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = prepare(batch)
         if quarantine is not None and rejected is not None:
             (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
-        merge_batch(accepted, target, state)
+        apply(accepted, batch_id)
 
     writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return to_instants(df)
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The same table as a stream of its files."""
+    use_utc(spark)
+    root = root.rstrip("/")
+    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
+    # As a glob, the path may name a single file as well as a folder.
+    return to_instants(spark.readStream.schema(schema).parquet(f"{root}/{{{name}.parquet}}"))
+
+
 def to_instants(df: DataFrame) -> DataFrame:
     """Cast top-level ``timestamp_ntz`` columns to UTC ``timestamp`` columns."""
     casts = {
