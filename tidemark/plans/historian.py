@@ -141,7 +141,7 @@ def write_series(series: DataFrame, target: str) -> None:
         # partitions it was read from.
         checkpoint_root(spark)
         staged = staged.checkpoint()
-    (staged.repartition("day").write.mode("overwrite")
+    (staged.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
 
 

@@ -22,7 +22,7 @@ from tidemark.operators.cdc import latest_per_key
 from tidemark.operators.incremental import restate
 from tidemark.operators.quality import json_paths, schema_drift
 from tidemark.operators.reports import report
-from tidemark.tables import read_table
+from tidemark.tables import read_table, to_instants
 
 # Standard properties lifted into their own columns, and the columns' names.
 STANDARD = {"$browser": "browser", "$os": "os", "mp_country_code": "country",
@@ -398,58 +398,70 @@ def tech_details(spark: SparkSession, root: str) -> DataFrame:
                       "sessions", "engagement_rate")
 
 
-def audiences(ev: DataFrame) -> DataFrame:
-    """Rule-based audience memberships per user: every user is in 'all users';
-    users with a purchase are 'purchasers'; users with an engaged session are
-    'engaged users'; users whose first day is the last day seen are 'new users'."""
-    sess = sessions(ev)
-    flags = ev.groupBy("user_id").agg(
-        (F.count_if(F.col("event_name") == "purchase") > 0).alias("purchaser"),
-        F.min("date").alias("first_date"))
-    engaged = sess.groupBy("user_id").agg(F.max(F.col("session_engaged").cast("int")).alias("engaged"))
-    m = flags.join(engaged, "user_id", "left")
-    names = F.array_compact(F.array(
-        F.lit("all users"), F.when(F.col("purchaser"), F.lit("purchasers")),
-        F.when(F.col("engaged") == 1, F.lit("engaged users"))))
-    return m.select("user_id", F.explode(names).alias("audience"))
+def in_audiences(ev: DataFrame, members: DataFrame) -> DataFrame:
+    """Events with each audience that their user belongs to at that time, named once.
+
+    A membership lasts from ``joined_at`` until before ``left_at`` (null: it goes on).
+    """
+    spells = members.where("user_id is not null").groupBy("user_id").agg(
+        F.collect_set(F.struct("audience", "joined_at", "left_at")).alias("_spells"))
+    lasting = F.filter("_spells", lambda m: (m["joined_at"] <= F.col("event_time")) & (
+        m["left_at"].isNull() | (m["left_at"] > F.col("event_time"))))
+    return ev.join(spells, "user_id").withColumn(
+        "audience", F.explode(F.array_distinct(F.transform(lasting, lambda m: m["audience"])))).drop("_spells")
+
+
+def _landed(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The records of one small source, with its times as UTC instants."""
+    landed = read_table(spark, root, "landed_records")
+    return to_instants(landed.where(F.col(source).isNotNull()).select(f"{source}.*"))
 
 
 def audience_performance(spark: SparkSession, root: str) -> DataFrame:
     """Daily users, sessions and key events per audience."""
-    ev = _events(spark, root)
-    members = audiences(ev)
-    joined = ev.join(members, "user_id")
-    return report(joined, ["date", "audience"], ["active_users", "sessions", "key_events"])
-
-
-def channel_group(source: Column, medium: Column) -> Column:
-    """Default channel group from the traffic source and medium."""
-    m, s = F.lower(F.coalesce(medium, F.lit(""))), F.lower(F.coalesce(source, F.lit("")))
-    return (F.when((s == "") & (m == ""), F.lit("Direct"))
-            .when(s.isin("(direct)", "direct") | m.isin("(none)", "none"), F.lit("Direct"))
-            .when(m.isin("cpc", "ppc", "paid", "paidsearch", "paid_search"), F.lit("Paid Search"))
-            .when(m == "organic", F.lit("Organic Search"))
-            .when(m.isin("display", "banner", "cpm"), F.lit("Display"))
-            .when(m.isin("social", "social-network", "social-media", "sm"), F.lit("Organic Social"))
-            .when(m.rlike("^(paid[-_ ]?social|cpc[-_ ]?social)$"), F.lit("Paid Social"))
-            .when(m.isin("email", "e-mail", "e_mail"), F.lit("Email"))
-            .when(m == "affiliate", F.lit("Affiliates"))
-            .when(m == "referral", F.lit("Referral"))
-            .otherwise(F.lit("Unassigned")))
+    ev = in_audiences(_events(spark, root), _landed(spark, root, "audience_member"))
+    return report(ev, ["date", "audience"], ["active_users", "sessions", "key_events"])
+
+
+def with_channel(traffic_rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``channel_group``: the channel of the first rule that fits source and medium.
+
+    Case and outer spaces don't matter, and a null in a rule fits anything.
+    Rows that no rule fits are 'Unassigned'.  Each distinct pair of source and
+    medium looks up the four forms in which a rule can name it.
+    """
+    def clean(c: str) -> Column:
+        return F.lower(F.trim(c))
+
+    pair = ["_source", "_medium"]
+    rows = traffic_rows.withColumns({"_source": clean("utm_source"), "_medium": clean("utm_medium")})
+    anything = F.lit(None).cast("string")
+    forms = F.array(*[F.struct(source.alias("utm_source"), medium.alias("utm_medium"))
+                      for source in (F.col("_source"), anything) for medium in (F.col("_medium"), anything)])
+    wanted = rows.select(*pair).distinct().select(*pair, F.explode(forms).alias("_form")).select(*pair, "_form.*")
+    named = rules.select(clean("utm_source").alias("utm_source"), clean("utm_medium").alias("utm_medium"), "priority", "channel")
+    channels = _null_safe_join(wanted, named, ["utm_source", "utm_medium"]).groupBy(*pair).agg(
+        F.min_by("channel", "priority").alias("channel_group"))
+    return _null_safe_join(rows, channels, pair, how="left").drop(*pair).fillna("Unassigned", ["channel_group"])
+
+
+def current_costs(reported: DataFrame) -> DataFrame:
+    """The latest report of each campaign's cost per day, source and medium."""
+    clean = reported.withColumns({c: F.lower(F.trim(c)) for c in ("utm_source", "utm_medium")})
+    return latest_per_key(clean, ["day", "utm_source", "utm_medium", "campaign"], [F.col("reported_at")])
 
 
 def advertising_channels(spark: SparkSession, root: str) -> DataFrame:
-    """Daily key events, ad cost and revenue per default channel group.
+    """Daily key events, ad cost and purchase revenue per channel group.
 
-    The event export carries no ad spend, so ``ad_cost`` stays null until a
-    cost feed is joined; revenue is purchase revenue.
+    Days with costs but no events, or the reverse, have nulls for the other.
     """
-    ev = _events(spark, root).withColumn(
-        "channel_group", channel_group(F.col("utm_source"), F.col("utm_medium")))
-    out = report(ev, ["date", "channel_group"], ["key_events", "purchase_revenue"])
-    return out.select("date", "channel_group", "key_events",
-                      F.lit(None).cast("double").alias("ad_cost"),
-                      F.col("purchase_revenue").alias("revenue"))
+    rules = _landed(spark, root, "channel_rule")
+    results = report(with_channel(_events(spark, root), rules), ["date", "channel_group"], ["key_events", "purchase_revenue"])
+    costs = with_channel(current_costs(_landed(spark, root, "ad_cost")), rules).groupBy(
+        F.col("day").alias("date"), "channel_group").agg(F.sum("cost").alias("ad_cost"))
+    return results.join(costs, ["date", "channel_group"], "full_outer").select(
+        "date", "channel_group", "key_events", "ad_cost", F.col("purchase_revenue").alias("revenue"))
 
 
 def custom_event_report(spark: SparkSession, root: str,
