@@ -73,3 +73,12 @@ def test_events_appended_in_file_order(spark, root):
     assert_matches(spark.read.parquet(f"{base}/events"), root, product_events_sql.PRODUCT_EVENTS_INGEST)
     assert spark.read.parquet(f"{base}/counts").agg(F.sum("malformed_lines")).first()[0] == \
         spark.read.parquet(f"{base}/bad").count()
+
+
+def test_series_in_two_runs(spark, odd_root):
+    series = historian.measurements_ingest(spark, odd_root)
+    target = scratch_path(spark, "series-writer")
+    late = F.col("ingestion_timestamp") >= F.lit(CUT)
+    for part in (series.where(late), series.where(~late)):
+        historian.write_series(part, target)
+    assert_matches(spark.read.parquet(target).drop("day"), odd_root, historian_sql.MEASUREMENTS_INGEST)
