@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidemark.llm.common import hash_share, stored
 
@@ -71,7 +72,8 @@ class ToxicityModel:
     constant: float = 0.0
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score`` (0 to 1) to documents with a ``text``; null texts count as empty."""
+        """Add ``score`` (0 to 1) to documents with a ``text``; null texts count as empty, an old score is replaced."""
+        documents = documents.drop("score")
         if self.trees is None:
             return documents.withColumn("score", F.lit(self.constant))
         raw = _raw_scores(self.trees, with_features(documents, self.lexicon))
@@ -89,7 +91,7 @@ def with_features(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     """Add the array ``_dense`` of ``FEATURES`` to documents."""
     names = documents.columns
     heads = frozenset(stem[: STEM_LENGTHS[0]] for stem in lexicon)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", _dense array<double>"
+    schema = StructType([*documents.schema, StructField("_dense", ArrayType(DoubleType()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
