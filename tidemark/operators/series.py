@@ -168,15 +168,31 @@ def grid_values(points: DataFrame, key: str, time: str, value: str, start: dt.da
     return grid.select(key, _us_to_ts(g).alias(out_time), val.alias(value))
 
 
+def with_adjacent(points: DataFrame, key: str, time: str, carry: Sequence[str], start: dt.datetime,
+                  end: dt.datetime) -> DataFrame:
+    """Points in [start, end) and, per series, the last one before ``start`` and
+    the first one at or after ``end``: columns key, time and ``carry``."""
+    columns = [time, *carry]
+    before, after = F.col(time) < F.lit(start), F.col(time) >= F.lit(end)
+    point = F.struct(*columns)
+    nearest = points.filter(before | after).groupBy(key).agg(
+        F.max(F.when(before, point)).alias("__before"), F.min(F.when(after, point)).alias("__after"))
+    adjacent = nearest.select(key, F.explode(F.array("__before", "__after")).alias("__p")).filter(
+        F.col("__p").isNotNull()).select(key, *[F.col("__p")[c].alias(c) for c in columns])
+    return points.filter(~before & ~after).select(key, *columns).unionByName(adjacent)
+
+
 def bucket_integrals(points: DataFrame, key: str, time: str, value: str, start: dt.datetime,
                      end: dt.datetime, width: dt.timedelta, step: str | None = None) -> DataFrame:
     """Time-weighted total and covered seconds per series and bucket in [start, end).
 
-    Segments of the whole series are split at bucket edges; the signal is
-    undefined outside the first..last points of a series.
+    Segments are split at bucket edges; the signal is undefined outside the
+    first..last points of a series.  Of the points outside the range only the
+    nearest on each side matter, so the rest are folded away before any window.
     """
     s_us, e_us, w_us = instant_us(start), instant_us(end), int(width.total_seconds() * MICROS)
-    seg = segments(points, key, time, value, step)
+    near = with_adjacent(points, key, time, [value] + ([step] if step else []), start, end)
+    seg = segments(near, key, time, value, step)
     lo = F.greatest(F.col("t0"), F.lit(s_us))
     hi = F.least(F.col("t1"), F.lit(e_us))
     seg = seg.filter(lo < hi)
@@ -310,9 +326,5 @@ def recorded(points: DataFrame, key: str, time: str, value: str, start: dt.datet
         extra = edges[0].unionByName(edges[1]).filter(F.col(value).isNotNull())
         return inside.unionByName(extra).dropDuplicates([key, time])
     if boundary == "outside":
-        pt = F.struct(F.col(time).alias("t"), F.col(value).alias("v"))
-        before = points.filter(F.col(time) < F.lit(start)).groupBy(key).agg(F.max(pt).alias("__p"))
-        after = points.filter(F.col(time) >= F.lit(end)).groupBy(key).agg(F.min(pt).alias("__p"))
-        extra = before.unionByName(after).select(key, F.col("__p.t").alias(time), F.col("__p.v").alias(value))
-        return inside.unionByName(extra)
+        return with_adjacent(points, key, time, [value], start, end)
     raise ValueError(f"unknown boundary {boundary!r}")
