@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import words
 from tidemark.llm.inner_products import top_inner_products
+from tidemark.llm.language_codes import learn_languages
 from tidemark.llm.link_trust import judge_urls
 from tidemark.llm.near_copies import similar_texts
 from tidemark.llm.nearest_lists import nearest_neighbours
+from tidemark.llm.ranked_terms import best_documents
 from tidemark.llm.repeated_passages import without_repeats
 from tidemark.llm.sequence_packing import pack_documents
 from tidemark.llm.source_mixing import mix_sources
 from tidemark.llm.token_counts import with_token_counts
 from tidemark.llm.toxicity import train_toxicity
 from tidemark.llm.vectors import is_finite
+from tidemark.llm.whitening import whiten
 from tidemark.session import scratch_path
 from tidemark.tables import read_table
 
@@ -96,3 +99,23 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return pack_documents(read_table(spark, root, "documents"), tokenizer_file(), capacity=2048)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Project all embeddings, in steps of 1/64, on 16 whitened directions."""
+    table = read_table(spark, root, "embeddings").where(is_finite("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1000000)
+    return whiten(table.select("vec_id", steps.alias("vector")), components=16)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language, learning from four fifths of them."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = learn_languages(documents.where(~held_out))
+    return model.predict(documents.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its terms."""
+    return best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
