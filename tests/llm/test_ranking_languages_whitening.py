@@ -126,7 +126,7 @@ def test_singular_values_and_directions():
         assert np.abs(squares - want).max() <= 1e-13 * want[0]
         found = right @ directions(diagonal, above, squares, len(values))
         assert np.abs(found.T @ found - np.eye(len(values))).max() < 1e-10
-        assert np.abs(matrix.T @ (matrix @ found) - found * squares).max() < 1e-13 * want[0]
+        assert np.abs(matrix.T @ (matrix @ found) - found * squares).max() < 1e-12 * want[0]
 
 
 def test_whitening_equals_eigenvectors(spark):

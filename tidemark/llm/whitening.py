@@ -148,22 +148,27 @@ def directions(diagonal: np.ndarray, above: np.ndarray, values: np.ndarray, coun
     n, found = len(diagonal), []
     rng = np.random.default_rng(0)
     for i in range(count):
-        twist, solve = twisted_solver(diagonal, above, values[i]) if n > 1 else (0, lambda b: b)
         start = i
         while start > 0 and values[start - 1] - values[start] <= CLOSE * values[start - 1]:
             start -= 1
+        # Beside close values, a solve must not favour a direction that is known already.
+        value = values[i] if start == i else values[i] * (1 - 1e-13)
+        twist, solve = twisted_solver(diagonal, above, value) if n > 1 else (0, lambda b: b)
         close = np.array(found[start:i]).reshape(-1, n)
-        x = np.eye(n)[twist]
-        for attempt in range(1 if start == i else 6):
+        x, solves = np.eye(n)[twist], 1 if start == i else 3
+        while solves:
             x = solve(x)
-            x /= np.abs(x).max()
-            for _ in range(2):
-                x = x - close.T @ (close @ x)
-            if np.abs(x).max() < 1e-4:  # the same direction again: search from elsewhere
-                x = rng.normal(size=n)
-                x = x - close.T @ (close @ x)
             x /= np.linalg.norm(x)
-        found.append(x / np.linalg.norm(x))
+            beside = x - close.T @ (close @ x)
+            if np.linalg.norm(beside) < 1e-4:  # a direction that is known already: start from another
+                beside = rng.normal(size=n)
+            else:
+                solves -= 1
+            for _ in range(2):
+                beside -= close.T @ (close @ beside)
+                beside /= np.linalg.norm(beside)
+            x = beside
+        found.append(x)
     return np.array(found).reshape(count, n).T
 
 
