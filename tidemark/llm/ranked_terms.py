@@ -151,7 +151,8 @@ def best_documents(documents: DataFrame, items: DataFrame, k: int) -> DataFrame:
     wanted = stored(item_terms(items), "item-terms")
     terms = stored(wanted.select("term").distinct().withColumn("term_id", F.monotonically_increasing_id()), "search-terms")
     # A row without a term holds the length of each document; one pass then serves the statistics too.
-    known = terms.unionByName(documents.sparkSession.createDataFrame([("", -1)], "term string, term_id long"))
+    lengths = documents.sparkSession.range(1).select(F.lit("").alias("term"), F.lit(-1).cast("long").alias("term_id"))
+    known = terms.unionByName(lengths)
     length = F.array(F.struct(F.lit("").alias("terms"), F.col("n").alias("times")))
     counted = (term_counts(documents.select(F.col("doc_id").cast("long"), "text")).where("n > 0")
                .withColumn("row", F.monotonically_increasing_id()))
