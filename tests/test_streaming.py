@@ -10,7 +10,7 @@ from tidemark.session import scratch_path
 from tidemark.streaming.upsert import KeyedState, current_rows, upsert_stream
 
 SCHEMA = "k string, seq long, v string, is_delete boolean"
-STATE = KeyedState(keys=("k",), order=("seq", "is_delete", "v"), buckets=4)
+STATE = KeyedState(keys=("k",), order=("seq", "is_delete", "v"), bucket_rows=2)
 
 
 def _prepare(batch):

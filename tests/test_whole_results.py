@@ -34,7 +34,7 @@ def test_json_paths_are_followed_to_the_last_level(spark):
 
 def test_a_bucket_loses_its_last_row(spark):
     base = scratch_path(spark, "emptied")
-    state = KeyedState(keys=("k",), order=("n",), buckets=4)
+    state = KeyedState(keys=("k",), order=("n",), bucket_rows=2)
 
     def alive(log):
         last = log.groupBy("k").agg(F.max_by("gone", "n").alias("gone"), F.max("n").alias("n"))

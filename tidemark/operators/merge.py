@@ -9,13 +9,19 @@ late batch gives the same table.  Before overwriting, the merged rows are
 checkpointed to the shared checkpoint folder, because Spark cannot rewrite a
 folder it is reading.
 
+Buckets keep their size as a table grows: by linear hashing, their number
+follows the number of rows, and a merge splits as many buckets as the table
+has outgrown.  So the share of a table that a small batch rewrites falls as
+the table grows, and no merge ever rewrites the whole table to make room.
+
 Histories (SCD type 2) need a key's whole change list: ``rebuild_touched``
-appends a batch to a change log partitioned the same way, rebuilds the
-touched buckets from the log and overwrites them in the target.
+appends a batch to a change log, rebuilds the touched buckets from the log and
+overwrites them in the target.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -27,6 +33,7 @@ from tidemark.operators.cdc import latest_per_key
 from tidemark.session import checkpoint_root
 
 BUCKET = "bucket"
+SLOTS = 1 << 16  # hash values that buckets share out, and so the most buckets
 CHANGED_IN_RUN = "changed_in_run"
 
 
@@ -34,21 +41,51 @@ CHANGED_IN_RUN = "changed_in_run"
 class KeyedState:
     """How a state table is keyed, ordered and bucketed.
 
-    ``order`` names the columns whose tuple decides the winning row per key;
-    ``bucket`` is an expression over the row giving its partition (by default
-    a hash of the keys into ``buckets`` buckets).
+    ``order`` names the columns whose tuple decides the winning row per key.
+    Rows are spread over buckets of about ``bucket_rows`` rows by a hash of
+    their keys, unless ``bucket`` gives an expression for the partition.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     pick: str = "max"
-    buckets: int = 64
+    bucket_rows: int = 500_000
     bucket: Callable[[], Column] | None = field(default=None)
 
-    def bucket_expr(self) -> Column:
-        if self.bucket is not None:
-            return self.bucket()
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+    def slot(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(SLOTS))
+
+    def bucket_expr(self, count: int) -> Column:
+        """The bucket of a row in a table of ``count`` buckets."""
+        return self.bucket() if self.bucket is not None else bucket_of(self.slot(), count)
+
+
+def bucket_of(slot: Column, count: int) -> Column:
+    """Linear hashing: a slot's remainder by the next power of two, or by half of it if there is no such bucket yet."""
+    whole = 1 << (count - 1).bit_length()
+    return F.when(slot % whole < count, slot % whole).otherwise(slot % max(1, whole // 2))
+
+
+def parent_bucket(bucket: int, count: int) -> int:
+    """Where the rows of a later ``bucket`` are while there are ``count`` buckets."""
+    whole = 1 << (count - 1).bit_length()
+    return bucket % whole if bucket % whole < count else bucket % max(1, whole // 2)
+
+
+def hashed_share(bucket: int, count: int) -> float:
+    """The share of all slots that fall into a bucket: split buckets have half as many as others."""
+    whole = 1 << (count - 1).bit_length()
+    split = bucket >= whole // 2 or bucket + whole // 2 < count
+    return 1 / whole if split or whole == 1 else 2 / whole
+
+
+def bucket_count(stored: DataFrame | None) -> int:
+    """The number of buckets of a stored table, from its folder names.
+
+    If the last buckets hold no rows, a smaller number places all others alike.
+    """
+    found = [re.search(rf"/{BUCKET}=(\d+)/", path) for path in stored.inputFiles()] if stored is not None else []
+    return 1 + max((int(m[1]) for m in found if m), default=0)
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -65,35 +102,40 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _in_buckets_of(staged: DataFrame) -> Column:
-    """Condition for rows in the buckets that ``staged`` touches.
-
-    The values are literals, one per bucket at most, so a scan of a stored
-    table skips all other buckets.
-    """
-    return F.col(BUCKET).isin([row[0] for row in staged.select(BUCKET).distinct().collect()])
+def _touched(staged: DataFrame) -> set:
+    """The buckets of the rows of a batch."""
+    return {row[0] for row in staged.select(BUCKET).distinct().collect()}
 
 
 def merge_batch(batch: DataFrame, target: str, state: KeyedState, run: int | None = None,
-                published: Sequence[Column] = ()) -> None:
+                published: Sequence[Column] = (),
+                audit: Callable[[DataFrame | None, DataFrame], None] | None = None) -> None:
     """Merge one batch of accepted change rows into the state table.
 
     With ``run``, the table also keeps in ``changed_in_run`` the run that last
     changed any of the ``published`` columns of a row.  Merging a run again
-    changes nothing.
+    changes nothing.  ``audit`` is given the rows of the touched buckets before
+    (None for a new table) and after the merge, while both can still be read.
     """
     spark = batch.sparkSession
-    staged = batch.withColumn(BUCKET, state.bucket_expr())
+    checkpoint_root(spark)
     stored = read_if_written(spark, target)
-    rows = staged
+    count = bucket_count(stored) if state.bucket is None else 0
+    staged = batch.withColumn(BUCKET, state.bucket_expr(count)).persist()
+    touched, rows, before = _touched(staged), staged, None
     if stored is not None:
-        stored = stored.where(_in_buckets_of(staged))
-        rows = stored.select(*staged.columns).unionByName(staged)
+        stored = stored.dropna("all", subset=list(state.keys))
+        before = stored.where(F.col(BUCKET).isin(list(touched)))
+        rows = before.select(*staged.columns).unionByName(staged)
     merged = latest_per_key(rows, [*state.keys, BUCKET],
                             [F.col(c) for c in state.order], pick=state.pick)
     if run is not None:
-        merged = _with_changing_run(merged, stored, [*state.keys, BUCKET], run, F.struct(*published))
-    _overwrite_buckets(merged, target)
+        merged = _with_changing_run(merged, before, [*state.keys, BUCKET], run, F.struct(*published))
+    merged = merged.checkpoint()
+    staged.unpersist()
+    if audit is not None:
+        audit(before, merged)
+    _overwrite_buckets(merged, touched, stored, target, state, count)
 
 
 def _with_changing_run(merged: DataFrame, stored: DataFrame | None, keys: list[str], run: int,
@@ -106,51 +148,76 @@ def _with_changing_run(merged: DataFrame, stored: DataFrame | None, keys: list[s
         CHANGED_IN_RUN, F.when(same, F.col("_run")).otherwise(F.lit(run))).drop("_before", "_run")
 
 
+def rebuilt_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a stored table, without the bucket column."""
+    return spark.read.parquet(target).drop(BUCKET).dropna(how="all")
+
+
 def current_rows(spark: SparkSession, target: str, is_delete: str | None = None) -> DataFrame:
     """The live rows of a state table (tombstones dropped, bucket column removed)."""
-    df = spark.read.parquet(target).drop(BUCKET)
+    df = rebuilt_rows(spark, target)
     if is_delete:
         df = df.filter(~F.coalesce(F.col(is_delete), F.lit(False)))
     return df
 
 
-def rebuilt_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a table that ``rebuild_touched`` keeps, without the bucket column."""
-    return spark.read.parquet(target).drop(BUCKET).dropna(how="all")
-
+def _overwrite_buckets(rows: DataFrame, touched: set, stored: DataFrame | None, target: str, state: KeyedState,
+                       count: int) -> None:
+    """Replace the ``touched`` buckets by checkpointed ``rows``, and split buckets that the table has outgrown.
 
-def _overwrite_buckets(df: DataFrame, target: str) -> None:
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
+    The rows of the touched buckets tell the size of the whole table, because
+    hashing fills all buckets alike.
+    """
+    spark = rows.sparkSession
+    if state.bucket is None and touched:
+        share = sum(hashed_share(b, count) for b in touched)
+        wanted = min(SLOTS, int(rows.count() / share / state.bucket_rows) + 1)
+        if wanted > count:
+            split = {parent_bucket(b, count) for b in range(count, wanted)} - touched
+            if stored is not None and split:
+                others = stored.where(F.col(BUCKET).isin(list(split))).select(*rows.columns)
+                rows = rows.unionByName(others.checkpoint())
+            rows = rows.withColumn(BUCKET, state.bucket_expr(wanted))
+            touched = touched | split
+    # Overwriting leaves a bucket alone when it gets no rows, so one that lost
+    # its last row gets a row of nulls, which readers leave out.
+    emptied = [(b,) for b in touched - _touched(rows)] if stored is not None else []
+    if emptied:
+        kind = rows.schema[BUCKET].dataType.simpleString()
+        blank = spark.createDataFrame(emptied, f"{BUCKET} {kind}")
+        rows = rows.unionByName(blank.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != BUCKET], BUCKET))
     # Rebalancing gathers small buckets and splits large ones over several tasks.
-    (df.hint("rebalance", BUCKET).write.mode("overwrite")
+    (rows.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
 
 
 def rebuild_touched(batch: DataFrame, log: str, target: str, state: KeyedState,
-                    build: Callable[[DataFrame], DataFrame], batch_id: str) -> None:
+                    build: Callable[[DataFrame], DataFrame], batch_id: str,
+                    audit: Callable[[DataFrame | None, DataFrame], None] | None = None) -> None:
     """Append ``batch`` to the change log under ``batch_id`` (overwritten on a
     re-run of the same id), then rebuild every bucket it touches from the
-    whole log with ``build`` and overwrite those buckets of ``target``."""
+    whole log with ``build`` and overwrite those buckets of ``target``.
+    ``audit`` is given the touched buckets' rows before and after, as in ``merge_batch``."""
     spark = batch.sparkSession
-    staged = batch.withColumn(BUCKET, state.bucket_expr()).withColumn("batch_id", F.lit(batch_id))
-    # Sorted by bucket, so that later reads skip the row groups of other buckets.
-    (staged.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
-    logged = read_if_written(spark, log)
-    if logged is None:  # no batch had any row yet
-        return
-    touched = staged.select(BUCKET).distinct()
-    rows = logged.where(_in_buckets_of(staged)).drop("batch_id")
     checkpoint_root(spark)
-    rebuilt = build(rows.drop(BUCKET)).withColumn(BUCKET, state.bucket_expr()).checkpoint()
-    # Overwriting leaves a bucket alone when it gets no rows, so one that lost
-    # its last row gets a row of nulls; ``rebuilt_rows`` hides it.
-    emptied = touched.join(rebuilt.select(BUCKET).distinct(), BUCKET, "left_anti")
-    rebuilt = rebuilt.unionByName(emptied.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema if f.name != BUCKET], BUCKET))
     stored = read_if_written(spark, target)
-    if stored is None:
-        _overwrite_buckets(rebuilt, target)
+    count = bucket_count(stored) if state.bucket is None else 0
+    staged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+    (staged.hint("rebalance").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log))
+    touched = _touched(staged.select(state.bucket_expr(count).alias(BUCKET)))
+    staged.unpersist()
+    logged = read_if_written(spark, log)
+    if logged is None or not touched:  # no batch had any row yet, or this one has none
         return
-    _overwrite_buckets(rebuilt.select(*[c for c in stored.columns]), target)
+    rows = logged.where(state.bucket_expr(count).isin(list(touched))).drop("batch_id")
+    rebuilt = build(rows).withColumn(BUCKET, state.bucket_expr(count)).checkpoint()
+    before = None
+    if stored is not None:
+        stored = stored.dropna("all", subset=[c for c in stored.columns if c != BUCKET])
+        before = stored.where(F.col(BUCKET).isin(list(touched)))
+        rebuilt = rebuilt.select(*stored.columns)
+    if audit is not None:
+        audit(before, rebuilt)
+    _overwrite_buckets(rebuilt, touched, stored, target, state, count)
