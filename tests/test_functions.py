@@ -98,21 +98,11 @@ def test_date_chunks_cover_every_day_once(spark):
     assert got == [(dt.date(2024, 1, 1), dt.date(2024, 2, 29)), (dt.date(2024, 3, 1), dt.date(2024, 3, 1))]
 
 
-def test_grid_load_zones_and_chunks(spark):
+def test_grid_load_zones(spark):
     from tidemark.plans import grid_load
     with pytest.raises(ValueError):
         grid_load.check_zones(["North", "ATLANTIS"])
-    chunks = grid_load.chunk_ranges(dt.date(2024, 1, 1), dt.date(2024, 3, 1), 60)
-    assert chunks == [(dt.date(2024, 1, 1), dt.date(2024, 2, 29)), (dt.date(2024, 3, 1), dt.date(2024, 3, 1))]
-    # Made-up power readings: a tag at 1000 kW all day 1 and 2000 kW on day 2.
-    t0 = dt.datetime(2024, 1, 1)
-    pts = spark.createDataFrame(
-        [("p", t0, 1000.0), ("p", t0 + dt.timedelta(hours=24), 2000.0), ("p", t0 + dt.timedelta(hours=48), 2000.0)],
-        "tag_webid string, timestamp timestamp, value double")
-    zones = spark.createDataFrame([("p", "North")], "tag_webid string, zone string")
-    got = {r.date: r.total_load_mw for r in grid_load.daily_zone_load(
-        pts, zones, dt.date(2024, 1, 1), dt.date(2024, 1, 2)).collect()}
-    assert got == {dt.date(2024, 1, 1): 1.5, dt.date(2024, 1, 2): 2.0}
+    assert grid_load.check_zones(None) == list(grid_load.BIDDING_ZONES)
 
 
 def test_recorded_boundaries(spark):

@@ -7,7 +7,9 @@ Rules, applied recursively from the payload (parsed once as a variant):
   ``{}`` given for a struct, is an error;
 * a scalar given where an array is declared becomes a one-element array when
   the array allows nulls;
-* map keys and values are coerced like fields;
+* map keys and values are coerced and checked like fields; keys that become
+  equal are an error;
+* anything but an object given for a struct or a map is an error;
 * scalars are coerced leniently (numbers from text, boolean tokens, date and
   time layouts, base64 or hex bytes); strings keep JSON text for non-text
   values.
@@ -69,6 +71,7 @@ def _value(v: Column, dtype: T.DataType, path: str, errors: list) -> Column:
     if isinstance(dtype, T.StructType):
         empty = _kind(v) == "OBJECT<>"
         errors.append((~missing & empty, F.lit(f"{path}: empty object")))
+        errors.append((~missing & ~_kind(v).startswith("OBJECT"), F.lit(f"{path}: not an object")))
         fields = []
         for f in dtype.fields:
             child = F.try_variant_get(v, f"$['{f.name}']", "variant")
@@ -81,10 +84,7 @@ def _value(v: Column, dtype: T.DataType, path: str, errors: list) -> Column:
             return _value(x, dtype.elementType, f"{path}[]", [])
 
         def bad(x):
-            found: list = []
-            _field(x, T.StructField("element", dtype.elementType, dtype.containsNull), f"{path}[]", found, F.lit(True))
-            return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), text) for cond, text in found],
-                              F.lit(None).cast("string"))
+            return _first_error(x, dtype.elementType, dtype.containsNull, f"{path}[]")
 
         errors.append((~missing & F.exists(arr, lambda x: bad(x).isNotNull()),
                        F.get(F.filter(F.transform(arr, bad), lambda text: text.isNotNull()), F.lit(0))))
@@ -95,25 +95,43 @@ def _value(v: Column, dtype: T.DataType, path: str, errors: list) -> Column:
             errors.append((~missing & ~is_arr, F.lit(f"{path}: scalar for an array of required values")))
         return F.when(missing, F.lit(None).cast(dtype)).when(is_arr, F.transform(arr, elem)).otherwise(single)
     if isinstance(dtype, T.MapType):
-        m = F.try_variant_get(v, "$", "map<string,variant>")
-        keyed = F.transform_keys(m, lambda k, _: _key(k, dtype.keyType))
-        return F.when(~missing, F.transform_values(keyed, lambda _, x: _value(x, dtype.valueType, f"{path}{{}}", [])))
+        entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+        keys = F.transform(entries, lambda e: _key(e["key"], dtype.keyType))
+        good = ~F.exists(keys, lambda k: k.isNull()) & (F.size(F.array_distinct(keys)) == F.size(keys))
+
+        def bad_value(e):
+            return _first_error(e["value"], dtype.valueType, dtype.valueContainsNull, f"{path}{{}}")
+
+        errors.append((~missing & ~_kind(v).startswith("OBJECT"), F.lit(f"{path}: not an object")))
+        errors.append((~missing & ~good, F.lit(f"{path}: unreadable or repeated key")))
+        errors.append((~missing & F.exists(entries, lambda e: bad_value(e).isNotNull()),
+                       F.get(F.filter(F.transform(entries, bad_value), lambda text: text.isNotNull()), F.lit(0))))
+        typed = F.transform(entries, lambda e: F.struct(
+            _key(e["key"], dtype.keyType).alias("key"), _value(e["value"], dtype.valueType, f"{path}{{}}", []).alias("value")))
+        return F.when(~missing & good, F.map_from_entries(typed))
     return F.when(~missing, _scalar(v, dtype))
 
 
+def _first_error(v: Column, dtype: T.DataType, nullable: bool, path: str) -> Column:
+    """The first error of an array element or map value, or null."""
+    found: list = []
+    _field(v, T.StructField("element", dtype, nullable), path, found, F.lit(True))
+    return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), text) for cond, text in found], F.lit(None).cast("string"))
+
+
 def _key(k: Column, dtype: T.DataType) -> Column:
     """Map keys arrive as text; coerce them to the declared key type."""
     if isinstance(dtype, T.StringType):
         return k
     if isinstance(dtype, _INTEGRAL):
-        return to_long(k).cast(dtype)
+        return to_long(k).try_cast(dtype)
     if isinstance(dtype, _FRACTIONAL):
-        return to_double(k).cast(dtype)
+        return to_double(k).try_cast(dtype)
     if isinstance(dtype, T.BooleanType):
         return to_bool(k)
     if isinstance(dtype, T.DateType):
         return to_date_any(k)
-    return k.cast(dtype)
+    return k.try_cast(dtype)
 
 
 def _field(v: Column, field: T.StructField, path: str, errors: list, guard: Column) -> Column:

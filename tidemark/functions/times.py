@@ -15,7 +15,7 @@ UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400, "w": 604800}
 
 def resolve_time(c, now: dt.datetime) -> Column:
     """'*' is ``now``; '*-10m', '*+2h', '*-7d' are offsets from it (units s,
-    m, h, d, w); ISO text is read as a UTC instant; anything else resolves to
+    m, h, d, w); ISO text is read as a UTC instant, a date as its midnight; anything else resolves to
     ``now``, as a lenient query parameter does."""
     text = F.trim(F.col(c) if isinstance(c, str) else c)
     base = F.lit(now.replace(tzinfo=now.tzinfo or dt.timezone.utc)).cast("timestamp")
@@ -27,10 +27,4 @@ def resolve_time(c, now: dt.datetime) -> Column:
     offset = F.timestamp_micros(F.unix_micros(base) + sign * amount * seconds * 1_000_000)
     return (F.when(text == "*", base)
             .when(text.rlike(rel), offset)
-            .otherwise(F.coalesce(utc_instant(text), base)))
-
-
-def epoch_ms_to_iso(c) -> Column:
-    """Epoch milliseconds to ISO 8601 UTC text with a 'Z'."""
-    ms = F.col(c) if isinstance(c, str) else c
-    return F.date_format(F.timestamp_millis(ms.cast("long")), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+            .otherwise(F.coalesce(utc_instant(text), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")), base)))

@@ -98,14 +98,6 @@ def consolidate(frames: dict[str, DataFrame], scope: str = "scope") -> DataFrame
     return out
 
 
-def cohort_members(profiles: DataFrame, user: str, cohorts: str) -> DataFrame:
-    """(cohort_id, distinct_id) for each profile in each listed cohort; nulls skipped."""
-    rows = profiles.select(F.col(user).alias("distinct_id"),
-                           F.explode(cohorts).alias("cohort_id"))
-    return rows.filter(F.col("distinct_id").isNotNull() & F.col("cohort_id").isNotNull()).select(
-        "cohort_id", "distinct_id").distinct()
-
-
 def flatten_tree(nodes: DataFrame, node_id: str, parent: str, name: str,
                  checkpoint_every: int = 8) -> tuple[DataFrame, DataFrame]:
     """Depth, path and root of every node reachable from a root.

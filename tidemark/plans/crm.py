@@ -131,7 +131,7 @@ def crm_property_values(spark: SparkSession, root: str) -> DataFrame:
     return typed.select(
         *KEYS, "name", kind.alias("type"), "value_string",
         F.when(kind == "number", to_double(v)).alias("value_double"),
-        F.when(kind == "bool", to_bool(v)).alias("value_boolean"),
+        F.when(kind == "bool", to_bool(v) | (F.trim(v) == "")).alias("value_boolean"),
         F.when(kind.isin("date", "datetime"), to_timestamp_any(v)).alias("value_timestamp"),
         F.when((kind == "enumeration") & F.coalesce(F.col("multi_select"), F.lit(False)),
                F.split(v, ";")).alias("value_array"))

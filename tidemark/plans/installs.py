@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.coerce import to_bool, to_double, utc_instant
+from tidemark.functions.coerce import to_double, utc_instant
 from tidemark.operators.cdc import latest_per_key
 from tidemark.tables import read_table
 
 # Typed columns of an install report file; other columns stay text.
-REPORT_CASTS = {"event_time": utc_instant, "event_revenue": to_double, "wifi": to_bool}
+REPORT_CASTS = {"event_time": utc_instant, "event_revenue": to_double}
 REPORT_KEY = ["app_id", "report", "install_id", "event_time", "event_name"]
 INSTALL_REPORTS = ("installs_report", "organic_installs_report")
 IN_APP_REPORTS = ("in_app_events_report", "organic_in_app_events_report")

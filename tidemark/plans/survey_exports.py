@@ -2,8 +2,10 @@
 
 An export record holds response metadata either at the top level or inside
 ``values``, the response id either as ``responseId`` or as
-``values._recordId``, and one entry per answered question in ``values``,
-with the chosen label in ``labels`` and free text in ``<question>_TEXT``.
+``values._recordId``, and one entry per answer in ``values``, with the chosen
+label in ``labels``, the row of a matrix in ``rows`` and free text in
+``<answer>_TEXT``.  The first answer to a question stands under the question's
+id, further ones under ``<question>#2``, ``<question>#3`` and so on.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from tidemark.sources.files import read_zip_exports
 from tidemark.tables import read_table
 
 RECORD_SCHEMA = ("struct<responseId: string, surveyId: string, recordedDate: string, status: string, "
-                 "values: map<string, string>, labels: map<string, string>>")
+                 "values: map<string, string>, labels: map<string, string>, rows: map<string, string>>")
 # Keys of ``values`` that are response metadata rather than answers.
 METADATA_KEYS = ("_recordId", "recordedDate", "status", "startDate", "endDate", "finished",
                  "progress", "duration", "surveyId", "userLanguage", "distributionChannel", "ipAddress",
@@ -26,7 +28,7 @@ METADATA_KEYS = ("_recordId", "recordedDate", "status", "startDate", "endDate",
 
 def normalize_responses(records: DataFrame, record: str = "record") -> DataFrame:
     """One row per response with metadata resolved and an ``answers`` map of
-    question -> (choice_text, choice_id, text_entry).
+    answer -> (choice_text, choice_id, text_entry, row_id).
 
     A value with a label is a choice; one without is the text that was entered."""
     r = F.from_json(record, RECORD_SCHEMA)
@@ -38,7 +40,8 @@ def normalize_responses(records: DataFrame, record: str = "record") -> DataFrame
         F.filter(F.map_keys(vals), lambda k: ~k.isin(*METADATA_KEYS)), lambda k: F.regexp_replace(k, "_TEXT$", "")))
     answers = F.map_from_arrays(questions, F.transform(questions, lambda q: F.struct(
         labels[q].alias("choice_text"), F.when(labels[q].isNotNull(), vals[q]).alias("choice_id"),
-        F.coalesce(vals[F.concat(q, F.lit("_TEXT"))], F.when(labels[q].isNull(), vals[q])).alias("text_entry"))))
+        F.nullif(F.coalesce(vals[F.concat(q, F.lit("_TEXT"))], F.when(labels[q].isNull(), vals[q])), F.lit("")).alias("text_entry"),
+        F.col("r.rows")[q].alias("row_id"))))
     return parsed.select(
         F.coalesce("r.responseId", vals["_recordId"]).alias("response_id"),
         F.coalesce("r.surveyId", vals["surveyId"]).alias("survey_id"),
@@ -48,12 +51,13 @@ def normalize_responses(records: DataFrame, record: str = "record") -> DataFrame
 
 
 def normalized_answers(responses: DataFrame) -> DataFrame:
-    """One row per answered question of each normalised response."""
-    return responses.select("response_id", "survey_id", "recorded_date", "status",
-                            F.explode("answers").alias("question_id", "a")).select(
-        "response_id", "survey_id", "recorded_date", "status", "question_id",
-        F.col("a.choice_text").alias("choice_text"), F.col("a.choice_id").alias("choice_id"),
-        F.col("a.text_entry").alias("text_entry"))
+    """One row per answer of each normalised response, numbered from 1 within its question."""
+    scope = ["response_id", "survey_id", "recorded_date", "status"]
+    number = F.regexp_extract("answer", r"#(\d+)$", 1)
+    return responses.select(*scope, F.explode("answers").alias("answer", "a")).select(
+        *scope, F.regexp_replace("answer", r"#\d+$", "").alias("question_id"),
+        F.coalesce(number.try_cast("int"), F.lit(1)).alias("answer_number"),
+        "a.choice_text", "a.choice_id", "a.text_entry", "a.row_id")
 
 
 def read_response_exports(spark: SparkSession, paths: str) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import io
 import json
-import os
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,13 +101,15 @@ def write_blobs(df: DataFrame, root: str, folders: list[str], name: str, body: s
 
     The first multipart part is unwrapped; a null payload (a failed fetch)
     writes nothing and returns a null path.  File names come from the keys,
-    so a retried task rewrites the same files.  Returns the key columns with
+    so a retried task rewrites the same files.  ``root`` is a local path or the
+    URI of a store that all executors reach.  Returns the key columns with
     ``path`` and ``bytes_written``.
     """
     keys = [*folders, name]
     cols = df.select(*keys, body, content_type)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = FileSystem.from_uri(root)
         for batch in batches:
             paths, sizes = [], []
             for row in batch.itertuples(index=False):
@@ -117,12 +119,11 @@ def write_blobs(df: DataFrame, root: str, folders: list[str], name: str, body: s
                     paths.append(None)
                     sizes.append(None)
                     continue
-                folder = os.path.join(root, *[str(rec[f]) for f in folders])
-                os.makedirs(folder, exist_ok=True)
-                path = os.path.join(folder, f"{rec[name]}.{extension}")
-                with open(path, "wb") as fh:
-                    fh.write(bytes(data))
-                paths.append(path)
+                place = [*(str(rec[f]) for f in folders), f"{rec[name]}.{extension}"]
+                store.create_dir("/".join([base, *place[:-1]]))
+                with store.open_output_stream("/".join([base, *place])) as out:
+                    out.write(bytes(data))
+                paths.append("/".join([root.rstrip("/"), *place]))
                 sizes.append(len(data))
             out = batch[keys].copy()
             out["path"] = paths

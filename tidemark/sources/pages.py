@@ -172,10 +172,17 @@ def fetch_pages(requests: DataFrame, transport: Transport, paging: Paging,
     return reqs.mapInPandas(run, PAGE_SCHEMA)
 
 
-def page_items(pages: DataFrame, items: str, schema: str) -> DataFrame:
-    """Records of successful pages: one row per element of ``items``, parsed
-    into ``schema``, with the request id and page index."""
-    ok = pages.filter(F.col("status") == 200)
+def page_items(pages: DataFrame, items: str, schema: str, skip_failed: bool = False) -> DataFrame:
+    """Records of pages: one row per element of ``items``, parsed into
+    ``schema``, with the request id and page index.
+
+    A page that still failed after its retries is an error, because its
+    records would be missing unseen; callers that report failed pages
+    themselves skip them.
+    """
+    fetched = (F.col("status") == 200) & F.col("error").isNull()
+    failure = F.raise_error(F.concat_ws(" ", F.lit("page not fetched:"), "request_id", "error"))
+    ok = pages.filter(fetched if skip_failed else F.when(fetched, F.lit(True)).otherwise(failure.cast("boolean")))
     arr = F.from_json("body", f"struct<`{items}`: array<struct<{schema}>>>")
     return ok.select("request_id", "page_index", F.explode(arr[items]).alias("__r")).select(
         "request_id", "page_index", "__r.*")
@@ -202,10 +209,10 @@ def fetch_children(parents: DataFrame, keys: list[str], url_template: str, trans
     checkpoint_root(parents.sparkSession)
     pages = fetch_pages(reqs, transport, paging, retry, tasks).checkpoint()
     stamped = reqs.select("request_id", *keys)
-    recs = page_items(pages, items, schema)
+    recs = page_items(pages, items, schema, skip_failed=True)
     child_fields = [c for c in recs.columns if c not in ("request_id", "page_index")]
     children = recs.join(stamped, "request_id").select(
         *[k for k in keys if k not in child_fields], *child_fields)
-    failed = pages.filter(F.col("status") != 200).join(stamped, "request_id").select(
+    failed = pages.filter(F.col("error").isNotNull()).join(stamped, "request_id").select(
         *keys, "status", "error")
     return children, failed

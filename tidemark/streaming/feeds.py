@@ -70,7 +70,7 @@ def series_from_state(spark: SparkSession, target: str) -> DataFrame:
     return historian.series_columns(current_rows(spark, target)).select(*historian.SERIES_COLUMNS)
 
 
-def _events_prepare(batch: DataFrame):
+def event_lines(batch: DataFrame):
     lines = product_events.classify_lines(batch)
     ok = product_events.extract_events(lines).filter(F.col("status") == "ok").drop("status")
     keyed = ok.withColumn("event_key", F.coalesce(
@@ -84,7 +84,7 @@ def event_stream(lines: DataFrame, target: str, checkpoint: str,
                  quarantine: str | None = None) -> StreamingQuery:
     """Merge a stream of raw export lines into the event table, one row per
     insert id (its earliest line), across batches and restarts."""
-    return upsert_stream(lines, _events_prepare, target, checkpoint, EVENT_STATE, quarantine)
+    return upsert_stream(lines, event_lines, target, checkpoint, EVENT_STATE, quarantine)
 
 
 def events_from_state(spark: SparkSession, target: str) -> DataFrame:
