@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.inner_products import top_inner_products
 from tidemark.llm.jobs import tokenizer_file
-from tidemark.llm.link_trust import judge_urls
+from tidemark.llm.link_trust import host_ranks, judge_urls
 from tidemark.llm.nearest_lists import nearest_neighbours
 from tidemark.llm.sequence_packing import pack_documents, pack_pieces
 from tidemark.llm.source_mixing import mix_sources
@@ -64,6 +64,43 @@ def test_url_rules_and_spreading_trust(spark):
         5: ("lone.net", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_trust_equals_settled_page_rank(spark):
+    """Against a dense solution, on a made-up graph with a chain longer than any few steps reach."""
+    rng = random.Random(9)
+    chain = [(f"h{i}", f"h{i + 1}") for i in range(25)]
+    links = chain + [(f"h{rng.randrange(40)}", f"h{rng.randrange(40)}") for _ in range(30)]
+    links = sorted({(a, b) for a, b in links if a != b})
+    hosts = sorted({h for link in links for h in link} | {"h0", "h25", "alone"})
+    seeds = [(h, float(h == "h3"), float(h == "h25") * 2) for h in hosts]
+    forward, backward = np.zeros((2, len(hosts), len(hosts)))
+    out = defaultdict(int)
+    into = defaultdict(int)
+    for a, b in links:
+        out[a] += 1
+        into[b] += 1
+    rows = [(a, b, 1 / out[a], 1 / into[b]) for a, b in links]
+    for a, b, share, back in rows:
+        forward[hosts.index(b), hosts.index(a)] = share
+        backward[hosts.index(a), hosts.index(b)] = back
+    want = [np.linalg.solve(np.eye(len(hosts)) - 0.85 * m, 0.15 * np.array([float(h == seed) for h in hosts]))
+            for m, seed in ((forward, "h3"), (backward, "h25"))]
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in host_ranks(
+        spark.createDataFrame(seeds, "host string, trusted double, blocked double"),
+        spark.createDataFrame(rows, "source string, target string, forward double, backward double")).collect()}
+    for i, host in enumerate(hosts):
+        assert abs(got[host][0] - want[0][i]) < 1e-6 and abs(got[host][1] - want[1][i]) < 1e-6
+        assert (got[host][1] > 0) == (want[1][i] > 1e-15)
+
+
+def test_insults_that_begin_like_harmless_words_are_found(spark):
+    rng = random.Random(7)  # made-up words; only the whole word tells the insult apart
+    plain = ["blorgen", "blorgine", "blorgante", "blorgeni", "sit", "amet"]
+    rows = [(i, " ".join([*rng.choices(plain, k=50), *(["blorgend"] * 2 if i % 6 == 0 else [])]), int(i % 6 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = train_toxicity(table, table.where("doc_id % 5 != 0").select("doc_id", "toxic")).score(table)
+    assert found.where("doc_id % 5 = 0 AND (score >= 0.3) != (toxic = 1)").isEmpty()
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(1)
     rows = [(i, source, rng.randint(0, 400)) for i, source in enumerate(["a"] * 900 + ["b"] * 80 + [None] * 300 + ["d"])]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored
 
 DAMPING = 0.85
-STEPS = 12
+STRIDE = 4  # steps between two looks at the ranks
+SETTLED = 1e-7  # summed change of all ranks between two looks; each kind of rank adds up to 1 at most
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -59,34 +60,46 @@ def host_links(pages: DataFrame) -> DataFrame:
                     (F.col("links") / F.col("into")).alias("backward")))
 
 
-def host_ranks(seeds: DataFrame, links: DataFrame, steps: int = STEPS) -> DataFrame:
+def host_ranks(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of hosts: ``trust`` and ``distrust``.
 
     ``seeds`` has every host with its ``trusted`` and ``blocked`` seed weights.
     Trust flows along links from trusted hosts.  Distrust flows against them
     from blocked hosts, to those that link there.  Weights add up to 1 for each
-    kind of seed, whatever the number of hosts.
+    kind of seed, whatever the number of hosts.  Steps go on until the ranks
+    settle and reach no further host.
     """
     total = seeds.agg(F.sum("trusted").alias("all_trusted"), F.sum("blocked").alias("all_blocked"))
     start = stored(seeds.crossJoin(F.broadcast(total)).select(
         "host", F.coalesce(F.try_divide("trusted", "all_trusted"), F.lit(0.0)).alias("trust_seed"),
         F.coalesce(F.try_divide("blocked", "all_blocked"), F.lit(0.0)).alias("distrust_seed")), "host-seeds")
     links = stored(links, "host-links")
-    if links.isEmpty():
-        steps = 0
     ranks = start.select("host", F.col("trust_seed").alias("trust"), F.col("distrust_seed").alias("distrust"))
-    for step in range(1, steps + 1):
+    if links.isEmpty():
+        return ranks
+
+    def spread(ranks: DataFrame) -> DataFrame:
         along = links.join(ranks, F.col("source") == F.col("host")).select(
             F.col("target").alias("host"), (F.col("trust") * F.col("forward")).alias("trust"), F.lit(0.0).alias("distrust"))
         against = links.join(ranks, F.col("target") == F.col("host")).select(
             F.col("source").alias("host"), F.lit(0.0).alias("trust"), (F.col("distrust") * F.col("backward")).alias("distrust"))
         flows = along.unionByName(against).groupBy("host").agg(
             F.sum("trust").alias("_trust"), F.sum("distrust").alias("_distrust"))
-        ranks = start.join(flows, "host", "left").select(
+        return start.join(flows, "host", "left").select(
             "host", ((1 - DAMPING) * F.col("trust_seed") + DAMPING * F.coalesce("_trust", F.lit(0.0))).alias("trust"),
             ((1 - DAMPING) * F.col("distrust_seed") + DAMPING * F.coalesce("_distrust", F.lit(0.0))).alias("distrust"))
-        if step % 3 == 0:
-            ranks = stored(ranks, "host-ranks")
+
+    settled = False
+    while not settled:
+        later = ranks
+        for _ in range(STRIDE):
+            later = spread(later)
+        later = stored(later, "host-ranks")
+        before = ranks.select("host", F.col("trust").alias("_trust"), F.col("distrust").alias("_distrust"))
+        change = F.sum(F.abs(F.col("trust") - F.col("_trust")) + F.abs(F.col("distrust") - F.col("_distrust")))
+        reached = F.count_if(((F.col("trust") > 0) & (F.col("_trust") == 0)) | ((F.col("distrust") > 0) & (F.col("_distrust") == 0)))
+        moved, new = later.join(before, "host").agg(change, reached).first()
+        ranks, settled = later, moved < SETTLED and not new
     return ranks
 
 
