@@ -26,3 +26,11 @@ def by_time(options):
         items = [r for r in RECORDS if lo < r["t"] <= hi]
         return 200, {}, json.dumps({"items": items})
     return transport
+
+
+def live(options):
+    """A made-up feed with one record for each second, whose id is its time."""
+    def transport(url, params):
+        import json
+        return 200, {}, json.dumps({"items": [{"id": t, "url": url} for t in range(params["since"] + 1, params["until"] + 1)]})
+    return transport

@@ -1,6 +1,7 @@
 """Paged fetches: paging kinds, retries, the data source in batch and stream."""
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,40 @@ def test_request_filter_is_pushed_to_the_source(spark):
           .filter(F.col("request_id") == "b"))
     assert {r.request_id for r in df.collect()} == {"b"}
     assert df.rdd.getNumPartitions() == 1
+
+
+def live_feed(reader, **options):
+    requests = json.dumps([{"request_id": r, "url": f"/{r}", "deletes_url": f"/deleted/{r}"} for r in ("a", "b")])
+    return (reader.format("tidemark_pages").option("transport", "tests.pages_fixture:live").option("requests", requests)
+            .option("paging", json.dumps({"kind": "none", "items": "items"})).options(**options).load())
+
+
+def test_time_filters_reduce_the_calls(spark):
+    datasource.register(spark)
+    pages = live_feed(spark.read, start=0, now=1000, slice_seconds=100)
+    assert pages.rdd.getNumPartitions() == 20
+    some = pages.where((F.col("since") >= 300) & (F.col("until") < 600) & (F.col("request_id") == "a"))
+    assert some.rdd.getNumPartitions() == 2
+    assert sorted(int(r["id"]) for r in page_items(some, "items", "id long").collect()) == list(range(301, 501))
+    deleted = live_feed(spark.read, start=0, now=5, deletes="true")
+    assert {r["url"] for r in deleted.collect()} == {"/deleted/a", "/deleted/b"}
+
+
+def test_a_continuous_stream_reads_what_arrives_after_its_start(spark):
+    datasource.register(spark)
+    base, first, seen = scratch_path(spark, "continuous"), int(time.time()) - 50, {}
+
+    def note(batch, number):
+        items = page_items(batch, "items", "id long").where("request_id = 'a'")
+        seen[number] = [r["id"] for r in items.collect()]  # a replayed batch replaces itself
+
+    for _ in range(2):  # the second stream goes on where the first one stopped
+        begun = int(time.time())
+        query = (live_feed(spark.readStream, start=first, slice_seconds=20).writeStream.foreachBatch(note)
+                 .option("checkpointLocation", base).trigger(processingTime="1 second").start())
+        while max(map(max, seen.values()), default=0) <= begun + 3 and time.time() < begun + 60:
+            time.sleep(0.5)
+        query.stop()
+        found = sorted(i for batch in seen.values() for i in batch)
+        assert found[-1] > begun + 3
+        assert found == list(range(first + 1, found[-1] + 1))
