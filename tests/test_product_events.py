@@ -50,3 +50,8 @@ def test_approximate_daily_users_stay_within_the_allowed_error(spark, request, w
         assert abs(r.approx_active_users - r.active_users) <= 0.10 * r.active_users
         close += abs(r.approx_active_users - r.active_users) <= 0.05 * r.active_users
     assert close >= 0.95 * len(rows)
+
+
+def test_events_are_not_copied_for_distinct_counts(spark, root):
+    plan = P.user_acquisition(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan

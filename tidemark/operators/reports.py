@@ -1,9 +1,13 @@
 """Dimensional reports over an event table: dimensions x metrics over a date
 range, with filters before and after grouping.
 
-Metrics come from a registry of aggregate expressions over caller-mapped
-columns.  Distinct counts and ratios are computed per group from the events
-themselves, never summed across days or groups.
+Metrics come from a registry over caller-mapped columns.  Distinct counts and
+ratios are computed per group from the events themselves, never summed across
+days or groups.
+
+Users and sessions are counted by grouping: events become one row per session,
+sessions one per user, and users are counted.  So each event is shuffled once,
+whatever the number of metrics, and sums and counts need no list of ids.
 """
 
 from __future__ import annotations
@@ -20,35 +24,57 @@ MAX_METRICS = 10
 KEY_EVENTS = ("purchase", "sign up")
 
 
-def _session() -> Column:
-    return F.struct(F.col("user_id"), F.col("session_id"))
+def _when(condition: Column) -> Column:
+    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
 
 
-def _engaged_sessions() -> Column:
-    return F.count_distinct(F.when(F.col("session_engaged"), _session()))
+def _revenue() -> Column:
+    return F.coalesce(F.col("revenue"), F.lit(0.0))
 
 
-# Metric name -> aggregate expression.  Columns used: event_name, user_id,
-# session_id, date, first_date (user's first day), session_engaged,
-# revenue, quantity.
-METRICS: dict[str, Callable[[], Column]] = {
-    "event_count": lambda: F.count(F.lit(1)),
-    "active_users": lambda: F.count_distinct("user_id"),
-    "sessions": lambda: F.count_distinct(_session()),
-    "new_users": lambda: F.count_distinct(
-        F.when(F.col("date") == F.col("first_date"), F.col("user_id"))),
-    "engaged_sessions": _engaged_sessions,
-    "engagement_rate": lambda: F.try_divide(_engaged_sessions(), F.count_distinct(_session())),
-    "page_views": lambda: F.count_if(F.col("event_name") == "page viewed"),
-    "key_events": lambda: F.count_if(F.col("event_name").isin(*KEY_EVENTS)),
-    "revenue": lambda: F.coalesce(F.sum(F.coalesce(F.col("revenue"), F.lit(0.0))), F.lit(0.0)),
-    "purchase_revenue": lambda: F.coalesce(F.sum(F.when(
-        F.col("event_name") == "purchase", F.coalesce(F.col("revenue"), F.lit(0.0)))), F.lit(0.0)),
+# What each event adds to a summed metric.  Columns used: event_name, revenue.
+SUMS: dict[str, Callable[[], Column]] = {
+    "event_count": lambda: F.lit(1),
+    "page_views": lambda: _when(F.col("event_name") == "page viewed"),
+    "key_events": lambda: _when(F.col("event_name").isin(*KEY_EVENTS)),
+    "revenue": _revenue,
+    "purchase_revenue": lambda: F.when(F.col("event_name") == "purchase", _revenue()).otherwise(F.lit(0.0)),
+}
+# Metrics over sessions (a user and a session id; session_engaged tells whether
+# a session was engaged) and over users (first_date is a user's first day).
+OF_SESSIONS: dict[str, Callable[[], Column]] = {
+    "sessions": lambda: F.sum("_sessions"),
+    "engaged_sessions": lambda: F.sum("_engaged"),
+    "engagement_rate": lambda: F.try_divide(F.sum("_engaged"), F.sum("_sessions")),
+}
+OF_USERS: dict[str, Callable[[], Column]] = {
+    "active_users": lambda: F.count("user_id"),
+    "new_users": lambda: F.count(F.when(F.col("_new") == 1, F.col("user_id"))),
 }
+METRICS = (*SUMS, *OF_SESSIONS, *OF_USERS)
+
+
+def _grouped(df: DataFrame, dimensions: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The metrics of each group: by way of sessions and users where some are counted."""
+    sums = [m for m in metrics if m in SUMS]
+    added = {m: SUMS[m]() for m in sums}  # over events at first, then over the rows of the level before
+
+    def level(df: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+        out = df.groupBy(*dict.fromkeys([*dimensions, *keys])).agg(*[F.sum(c).alias(f"_{m}") for m, c in added.items()], *extra)
+        added.update({m: F.col(f"_{m}") for m in sums})
+        return out
 
-# Metrics that need the per-session engagement flag or the user's first day.
-NEEDS_SESSIONS = {"engaged_sessions", "engagement_rate"}
-NEEDS_FIRST_DAY = {"new_users"}
+    is_new = F.max(_when(F.col("date") == F.col("first_date"))) if "new_users" in metrics else F.lit(0)
+    if any(m in OF_SESSIONS for m in metrics):
+        engaged = F.max(_when(F.col("session_engaged"))) if {"engaged_sessions", "engagement_rate"} & set(metrics) else F.lit(0)
+        df = level(df, ["user_id", "session_id"], engaged.alias("_engaged"), is_new.alias("_new"))
+        df = level(df, ["user_id"], F.count(F.lit(1)).alias("_sessions"), F.sum("_engaged").alias("_engaged"), F.max("_new").alias("_new"))
+    elif any(m in OF_USERS for m in metrics):
+        df = level(df, ["user_id"], is_new.alias("_new"))
+    counted = {**OF_SESSIONS, **OF_USERS}
+    zero = {m: F.lit(0.0) if "revenue" in m else F.lit(0) for m in sums}
+    return df.groupBy(*dimensions).agg(*[
+        (F.coalesce(F.sum(added[m]), zero[m]) if m in sums else counted[m]()).alias(m) for m in metrics])
 
 
 def report(events: DataFrame, dimensions: Sequence[str], metrics: Sequence[str],
@@ -75,7 +101,7 @@ def report(events: DataFrame, dimensions: Sequence[str], metrics: Sequence[str],
         df = df.filter(F.col("date").between(F.lit(dates[0]), F.lit(dates[1])))
     if dimension_filter is not None:
         df = df.filter(dimension_filter)
-    out = df.groupBy(*dimensions).agg(*[METRICS[m]().alias(m) for m in metrics])
+    out = _grouped(df, dimensions, metrics)
     if metric_filter is not None:
         out = out.filter(metric_filter)
     return out
