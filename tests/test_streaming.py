@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import apply_changes
 from tidemark.session import scratch_path
-from tidemark.streaming.upsert import KeyedState, current_rows, upsert_stream
+from tidemark.streaming.upsert import KeyedState, append_stream, current_rows, upsert_stream, without_repeats
 
 SCHEMA = "k string, seq long, v string, is_delete boolean"
 STATE = KeyedState(keys=("k",), order=("seq", "is_delete", "v"), bucket_rows=2)
@@ -54,3 +54,15 @@ def test_restart_and_replay_converge_to_the_batch_state(spark):
                                                        [F.col("v")]).collect())
     assert got == want == [("b", "y2"), ("c", "z")]
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_overlapping_reads_are_appended_once(spark):
+    base = scratch_path(spark, "appends")
+    # Made-up reads: the second overlaps the first, with one new row that is late but within the look-back.
+    reads = ([("a", "10:00"), ("b", "10:20"), ("b", "10:20")], [("b", "10:20"), ("c", "10:05"), ("d", "10:40")])
+    for read in reads:
+        rows = spark.createDataFrame(read, "k string, t string").selectExpr("k", "to_timestamp('2024-01-01 ' || t) AS t")
+        rows.write.mode("append").parquet(f"{base}/in")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{base}/in")
+        append_stream(without_repeats(stream, ["k"], "t", "1 hour"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert sorted(r["k"] for r in spark.read.parquet(f"{base}/out").collect()) == ["a", "b", "c", "d"]

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.merge import BUCKET, KeyedState, current_rows, merge_batch, rebuild_touched
 
 __all__ = ["BUCKET", "KeyedState", "current_rows", "merge_batch", "upsert_stream", "history_stream",
-           "append_stream"]
+           "append_stream", "without_repeats"]
 
 
 def upsert_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
@@ -73,6 +73,17 @@ def _each_batch(changes: DataFrame, prepare: Callable, checkpoint: str, quaranti
     return writer.start()
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], time: str, lookback: str) -> DataFrame:
+    """A stream without the repeats that re-reading an overlap brings: one row per key within ``lookback``.
+
+    ``time`` names a timestamp column.  Keys are forgotten once the stream is
+    ``lookback`` past them, so the state stays bounded; rows that come later
+    than that are dropped.  Use it before ``append_stream``; streams whose late
+    rows must all count belong into ``upsert_stream``.
+    """
+    return rows.withWatermark(time, lookback).dropDuplicatesWithinWatermark(list(keys))
+
+
 def append_stream(rows: DataFrame, target: str, checkpoint: str, partition_by: Sequence[str] = (),
                   available_now: bool = True) -> StreamingQuery:
     """Append every row of a stream to Parquet files, with no key logic.
