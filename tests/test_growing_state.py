@@ -23,7 +23,7 @@ def test_slots_stay_in_place_unless_their_bucket_splits(spark, count):
 
 
 def files(path):
-    """The files below a local path with their times of change."""
+    """The Parquet files below a local path."""
     path = path.removeprefix("file:")
     return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
 
