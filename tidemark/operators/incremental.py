@@ -120,15 +120,23 @@ def restate(stored: DataFrame, fresh: DataFrame, date: str, first_day: dt.date,
     return stored.filter(~inside).unionByName(fresh.filter(inside))
 
 
-def balance(parents: DataFrame, key: str, weight: str, tasks: int = 8) -> DataFrame:
+def balance(parents: DataFrame, key: str, weight: str, tasks: int = 8, parts: int = 1024) -> DataFrame:
     """Assign each parent to one of ``tasks`` tasks by weight (0 counts as 1).
 
-    Parents are dealt round-robin in descending weight order, so every task's
-    total stays within the mean load plus the greatest single weight.  The
-    ranking window spans the parent catalogue (one row per parent), which is
-    metadata-sized, not data-sized.
+    Picture the parents end to end on a line, each as long as its weight, and
+    the line cut into ``tasks`` equal stretches: a parent goes to the stretch
+    in which it starts.  So every task's total stays within the mean load plus
+    the greatest single weight.  The line is laid out in hashed ``parts``, so
+    that no task sorts all parents: only the lengths of the parts are summed
+    in one place.
     """
     w = F.greatest(F.coalesce(F.col(weight), F.lit(0)), F.lit(1))
-    ranked = parents.withColumn(weight, w.cast("long")).withColumn(
-        "__r", F.row_number().over(Window.orderBy(F.col(weight).desc(), F.col(key))) - 1)
-    return ranked.withColumn("task", (F.col("__r") % tasks).cast("int")).drop("__r")
+    placed = parents.withColumn(weight, w.cast("long")).withColumn("_part", F.pmod(F.xxhash64(key), F.lit(parts)))
+    lengths = placed.groupBy("_part").agg(F.sum(weight).alias("_length"))
+    line = Window.orderBy("_part")
+    starts = lengths.select("_part", (F.sum("_length").over(line) - F.col("_length")).alias("_part_start"),
+                            F.sum("_length").over(Window.partitionBy()).alias("_total"))
+    inside = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.col("_part_start") + F.sum(weight).over(inside) - F.col(weight)
+    return placed.join(starts, "_part").withColumn("_start", start).withColumn(
+        "task", F.expr(f"int(_start * {tasks} div _total)")).drop("_part", "_part_start", "_total", "_start")

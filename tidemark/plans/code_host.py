@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import latest_per_key
+from tidemark.operators.medians import with_medians
 from tidemark.tables import read_table
 
 HOUR = 3600
@@ -51,7 +52,10 @@ def code_review_turnaround(spark: SparkSession, root: str) -> DataFrame:
         return (F.unix_micros(end) - F.unix_micros("created_at")) / (HOUR * 1_000_000)
 
     week = F.to_date(F.date_trunc("week", "created_at"))
-    return opened.join(first, "record_id", "left").groupBy(*REPOSITORY, week.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("opened"), F.count("reviewed_at").alias("reviewed"), F.count("merged_at").alias("merged"),
-        F.percentile(hours("reviewed_at"), 0.5).alias("median_review_hours"),
-        F.percentile(hours("merged_at"), 0.5).alias("median_merge_hours"))
+    requests = opened.join(first, "record_id", "left").select(
+        *REPOSITORY, week.alias("week_start"), "reviewed_at", "merged_at",
+        hours("reviewed_at").alias("median_review_hours"), hours("merged_at").alias("median_merge_hours"))
+    keys = [*REPOSITORY, "week_start"]
+    weeks = requests.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("opened"), F.count("reviewed_at").alias("reviewed"), F.count("merged_at").alias("merged"))
+    return with_medians(weeks, requests, keys, ["median_review_hours", "median_merge_hours"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.coerce import to_bool, to_double, to_timestamp_any, utc_instant
 from tidemark.operators import incremental as W
 from tidemark.operators.cdc import apply_changes, apply_history, split_rejected
+from tidemark.operators.medians import with_medians
 from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
 from tidemark.operators.quality import check_contract, reconcile
 from tidemark.session import scratch_path
@@ -305,6 +306,7 @@ def deal_stage_durations(spark: SparkSession, root: str) -> DataFrame:
     stays = numbered.where("stage is not null").groupBy("id", "_stay", "stage").agg(
         F.min("valid_from").alias("start"), F.max_by("valid_to", "valid_from").alias("end"))
     days = (F.unix_micros("end") - F.unix_micros("start")) / 86_400_000_000
-    return stays.groupBy("stage").agg(
+    stages = stays.groupBy("stage").agg(
         F.count_distinct("id").alias("deals"), F.count(F.lit(1)).alias("stays"),
-        F.count_if(F.col("end").isNull()).alias("open_stays"), F.percentile(days, 0.5).alias("median_days"))
+        F.count_if(F.col("end").isNull()).alias("open_stays"))
+    return with_medians(stages, stays.withColumn("median_days", days), ["stage"], ["median_days"])

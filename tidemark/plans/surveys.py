@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.coerce import to_double, utc_instant
 from tidemark.operators.cdc import latest_per_key, split_rejected
 from tidemark.operators.incremental import advance_cursors, balance
+from tidemark.operators.medians import with_medians
 from tidemark.operators.merge import KeyedState, merge_batch, rebuild_touched
 from tidemark.tables import read_table
 
@@ -108,7 +109,8 @@ def survey_rollup(spark: SparkSession, root: str) -> DataFrame:
     per_q = ans.groupBy("survey_id", "question_id").agg(
         F.count_distinct("response_id").alias("answered"),
         F.min(num).alias("num_min"), F.max(num).alias("num_max"), F.avg(num).alias("num_mean"),
-        F.median(num).alias("num_median"), F.stddev_samp(num).alias("num_stddev"))
+        F.stddev_samp(num).alias("num_stddev"))
+    per_q = with_medians(per_q, ans.withColumn("num_median", num), ["survey_id", "question_id"], ["num_median"])
     base = questions.join(totals, "survey_id", "left").join(per_q, ["survey_id", "question_id"], "left")
     base = base.select(
         "survey_id", "question_id", F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
