@@ -4,12 +4,14 @@ import pytest
 
 from tests.oracle import assert_matches
 from tidemark.operators.relate import ancestors
-from tidemark.plans import crm, crm_sql, historian, historian_sql, installs, installs_sql
+from tidemark.plans import companies, crm, crm_sql, historian, historian_sql, installs, installs_sql
 
 JOBS = [(crm.crm_contacts_table, crm_sql.CRM_CONTACTS_TABLE),
         (historian.asset_downtime_rollup, historian_sql.ASSET_DOWNTIME_ROLLUP),
         (historian.tag_daily_calculations, historian_sql.TAG_DAILY_CALCULATIONS),
-        (installs.install_retention, installs_sql.INSTALL_RETENTION)]
+        (installs.install_retention, installs_sql.INSTALL_RETENTION),
+        (installs.app_overview, installs_sql.APP_OVERVIEW),
+        (companies.crm_company_overview, companies.COMPANY_OVERVIEW)]
 
 
 @pytest.mark.parametrize("tables", ["root", "odd_root"])

@@ -16,6 +16,7 @@ CASES = [
     (M, "mail_message_changes", MQ.MAIL_MESSAGE_CHANGES),
     (M, "mail_messages_current", MQ.MAIL_MESSAGES_CURRENT),
     (M, "mail_cursor_replay", MQ.MAIL_CURSOR_REPLAY),
+    (M, "mail_threads_current", MQ.MAIL_THREADS_CURRENT),
 ]
 
 

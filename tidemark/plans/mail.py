@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import changes_from_log
-from tidemark.operators.merge import KeyedState, merge_batch, rebuild_touched
+from tidemark.operators.merge import KeyedState, current_rows, merge_batch, rebuild_touched
+from tidemark.session import scratch_path
 from tidemark.tables import read_table
 
 # Order of events inside one log record: an add, then label additions, then
@@ -64,8 +65,11 @@ def write_messages(log_batch: DataFrame, log: str, target: str, cursors: str, ba
     """Add a batch of log records: rebuild the messages of the mailboxes it
     touches from the retained log, and store each mailbox's next cursor."""
     rebuild_touched(log_batch, log, target, MAILBOX_STATE, current_messages, batch_id)
-    merge_batch(log_batch.groupBy("mailbox").agg(F.max("history_id").alias("history_id")),
-                cursors, MAILBOX_STATE)
+    _write_cursors(log_batch, cursors)
+
+
+def _write_cursors(log_batch: DataFrame, cursors: str) -> None:
+    merge_batch(log_batch.groupBy("mailbox").agg(F.max("history_id").alias("history_id")), cursors, MAILBOX_STATE)
 
 
 def current_messages(log: DataFrame) -> DataFrame:
@@ -99,6 +103,47 @@ def current_messages(log: DataFrame) -> DataFrame:
                       F.coalesce("label_ids", F.array().cast("array<string>")).alias("label_ids"))
 
 
+def thread_states(log: DataFrame) -> DataFrame:
+    """The threads of each mailbox from log records; ``is_delete`` marks those without a live message.
+
+    A message belongs to the thread of its last add, also once it is deleted;
+    messages that were never added belong to none.
+    """
+    keys = ["mailbox", "message_id"]
+    added = F.when(F.col("kind") == ADD, F.struct("history_id", "thread_id"))
+    seen = message_events(log).groupBy(*keys).agg(
+        F.max("history_id").alias("history_id"), F.max(added)["thread_id"].alias("thread_id")).where("thread_id is not null")
+    messages = seen.join(current_messages(log).select(*keys, "label_ids"), keys, "left")
+    threads = messages.groupBy("mailbox", "thread_id").agg(
+        F.count("label_ids").alias("message_count"),
+        F.count_if(F.array_contains("label_ids", "UNREAD")).alias("unread_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("label_ids")))).alias("label_ids"),
+        F.max("history_id").alias("last_history_id"))
+    return threads.withColumn("is_delete", F.col("message_count") == 0)
+
+
+def write_threads(log_batch: DataFrame, log: str, target: str, cursors: str, batch_id: str) -> None:
+    """Add a batch of log records to the thread table, and store each mailbox's next cursor.
+
+    A thread that lost its last message stays in the table as a delete.
+    """
+    rebuild_touched(log_batch, log, target, MAILBOX_STATE, thread_states, batch_id)
+    _write_cursors(log_batch, cursors)
+
+
+def read_threads(spark: SparkSession, target: str) -> DataFrame:
+    """The threads of a stored table that have live messages."""
+    return current_rows(spark, target, "is_delete").drop("is_delete")
+
+
+def mail_threads_current(spark: SparkSession, root: str) -> DataFrame:
+    """The conversations that each mailbox holds, with their size, unread messages and labels,
+    written to a new thread table and read from it."""
+    base = scratch_path(spark, "threads")
+    write_threads(read_table(spark, root, "mail_history"), f"{base}/log", f"{base}/threads", f"{base}/cursors", "first")
+    return read_threads(spark, f"{base}/threads")
+
+
 def mail_cursor_replay(spark: SparkSession, root: str,
                        stored_before: dt.datetime = dt.datetime(2024, 2, 15)) -> DataFrame:
     """Changes strictly after each mailbox's stored history cursor, with the

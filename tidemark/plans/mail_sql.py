@@ -50,6 +50,24 @@ FROM live l JOIN lh ON lh.mailbox = l.mailbox AND lh.mid = l.mid
 LEFT JOIN sets s ON s.mailbox = l.mailbox AND s.mid = l.mid
 """
 
+MAIL_THREADS_CURRENT = f"""
+WITH live AS ({MAIL_MESSAGES_CURRENT}),
+adds AS (SELECT mailbox, history_id, unnest(messages_added).message AS m FROM mail_history),
+belongs AS (SELECT mailbox, m.id AS message_id, m.thread_id AS thread_id FROM adds WHERE m.id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY mailbox, m.id ORDER BY history_id DESC, m.thread_id DESC NULLS LAST) = 1),
+records AS (
+  SELECT mailbox, history_id, m.id AS message_id FROM adds
+  UNION ALL SELECT mailbox, history_id, unnest(messages_deleted).message.id FROM mail_history
+  UNION ALL SELECT mailbox, history_id, c.message.id FROM (
+    SELECT mailbox, history_id, unnest(labels_added || labels_removed) AS c FROM mail_history) WHERE len(c.label_ids) > 0),
+latest AS (SELECT mailbox, thread_id, max(history_id) AS last_history_id
+           FROM belongs JOIN records USING (mailbox, message_id) GROUP BY ALL)
+SELECT mailbox, thread_id, count(*) AS message_count,
+  count(*) FILTER (list_contains(label_ids, 'UNREAD')) AS unread_count,
+  list_sort(list_distinct(flatten(list(label_ids)))) AS label_ids, any_value(latest.last_history_id) AS last_history_id
+FROM live JOIN latest USING (mailbox, thread_id) GROUP BY mailbox, thread_id
+"""
+
 MAIL_CURSOR_REPLAY = r"""
 WITH c AS (SELECT mailbox, COALESCE(max(history_id) FILTER (WHERE fetched_at < TIMESTAMP '2024-02-15'), 0) AS cur
            FROM mail_history GROUP BY 1),
