@@ -56,14 +56,14 @@ def _series_prepare(batch: DataFrame):
             batch.filter(F.col(historian.TIME).isNull()))
 
 
-def series_stream(reads: DataFrame, target: str, checkpoint: str,
-                  quarantine: str | None = None) -> StreamingQuery:
+def series_stream(reads: DataFrame, target: str, checkpoint: str, quarantine: str | None = None,
+                  audit: Callable[[DataFrame | None, DataFrame], None] | None = None) -> StreamingQuery:
     """Merge a stream of raw historian reads into the series state, by day.
 
     Late reads are applied whenever they arrive; no watermark drops them.
     Reads without a timestamp are counted in the quarantine folder.
     """
-    return upsert_stream(reads, _series_prepare, target, checkpoint, SERIES_STATE, quarantine)
+    return upsert_stream(reads, _series_prepare, target, checkpoint, SERIES_STATE, quarantine, audit=audit)
 
 
 def series_from_state(spark: SparkSession, target: str) -> DataFrame:

@@ -34,15 +34,18 @@ __all__ = ["BUCKET", "KeyedState", "current_rows", "merge_batch", "upsert_stream
 
 def upsert_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
                   target: str, checkpoint: str, state: KeyedState,
-                  quarantine: str | None = None, available_now: bool = True) -> StreamingQuery:
+                  quarantine: str | None = None, available_now: bool = True,
+                  audit: Callable[[DataFrame | None, DataFrame], None] | None = None) -> StreamingQuery:
     """Start a stream that merges every micro-batch into ``target``.
 
     ``prepare`` turns a raw batch into (accepted rows, rejected rows or None).
     Offsets and committed batches live in ``checkpoint``; a restarted query
     resumes after the last committed batch and replays an uncommitted one.
+    ``audit`` is called in every merge as in ``merge_batch``, to keep tables
+    that follow from this one.
     """
     return _each_batch(changes, prepare, checkpoint, quarantine, available_now,
-                       lambda accepted, batch_id: merge_batch(accepted, target, state))
+                       lambda accepted, batch_id: merge_batch(accepted, target, state, audit=audit))
 
 
 def history_stream(changes: DataFrame, prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
