@@ -39,9 +39,10 @@ def test_late_reads_split_join_and_remove_outages(spark):
 
 def test_threads_empty_and_return(spark):
     base = scratch_path(spark, "mail-threads")
-    schema = "mailbox string, history_id long, messages_added {0}, messages_deleted {0}, labels_added {1}, labels_removed {1}".format(
-        "array<struct<message struct<id string, thread_id string, label_ids array<string>>>>".replace("message struct", "message: struct"),
-        "array<struct<message: struct<id string, thread_id string, label_ids array<string>>, label_ids: array<string>>>")
+    one = "message: struct<id: string, thread_id: string, label_ids: array<string>>"
+    listed, labelled = f"array<struct<{one}>>", f"array<struct<{one}, label_ids: array<string>>>"
+    schema = (f"mailbox string, history_id long, messages_added {listed}, messages_deleted {listed}, "
+              f"labels_added {labelled}, labels_removed {labelled}")
 
     def message(name, thread, *labels):
         return ((name, thread, list(labels)),)

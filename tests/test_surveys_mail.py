@@ -5,6 +5,7 @@ from tidemark.plans import mail as M
 from tidemark.plans import mail_sql as MQ
 from tidemark.plans import surveys as S
 from tidemark.plans import surveys_sql as SQ
+from tidemark.streaming import feeds
 from tests.oracle import assert_matches
 
 CASES = [
@@ -17,6 +18,7 @@ CASES = [
     (M, "mail_messages_current", MQ.MAIL_MESSAGES_CURRENT),
     (M, "mail_cursor_replay", MQ.MAIL_CURSOR_REPLAY),
     (M, "mail_threads_current", MQ.MAIL_THREADS_CURRENT),
+    (feeds, "mail_log_stream", MQ.MAIL_LOG_STREAM),
 ]
 
 

@@ -50,6 +50,12 @@ FROM live l JOIN lh ON lh.mailbox = l.mailbox AND lh.mid = l.mid
 LEFT JOIN sets s ON s.mailbox = l.mailbox AND s.mid = l.mid
 """
 
+MAIL_LOG_STREAM = """
+SELECT DISTINCT mailbox, history_id, list_transform(messages_added, lambda m: m.message.id) AS added_ids,
+  list_transform(messages_deleted, lambda m: m.message.id) AS deleted_ids, fetched_at, 'mail_history' AS source
+FROM mail_history
+"""
+
 MAIL_THREADS_CURRENT = f"""
 WITH live AS ({MAIL_MESSAGES_CURRENT}),
 adds AS (SELECT mailbox, history_id, unnest(messages_added).message AS m FROM mail_history),

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.json import with_lineage
 from tidemark.operators.merge import rebuilt_rows
 from tidemark.plans import chat, crm, crm_modules, historian, product_events
 from tidemark.session import scratch_path
-from tidemark.streaming.upsert import KeyedState, current_rows, history_stream, upsert_stream
+from tidemark.streaming.upsert import (KeyedState, append_stream, current_rows, history_stream, upsert_stream,
+                                       without_repeats)
 from tidemark.tables import stream_table
 
 CRM_STATE = crm.CURRENT_STATE
@@ -134,3 +136,19 @@ def crm_module_history_stream(spark: SparkSession, root: str) -> DataFrame:
     module_history_stream(stream_table(spark, root, "module_records"), stream_table(spark, root, "landed_records"),
                           f"{base}/log", f"{base}/target", f"{base}/checkpoint", f"{base}/quarantine").awaitTermination()
     return rebuilt_rows(spark, f"{base}/target")
+
+
+def mail_log_stream(spark: SparkSession, root: str, lookback: str = "1 day") -> DataFrame:
+    """The mailbox change logs as one append-only table, kept by a stream.
+
+    Each fetch reads an overlap again; a record that comes once more within
+    ``lookback`` of its fetch is left out, and older records are forgotten, so
+    the stream's memory stays bounded.  Rows name the table they come from.
+    """
+    base = scratch_path(spark, "stream-mail-log")
+    records = stream_table(spark, root, "mail_history").select(
+        "mailbox", "history_id", F.col("messages_added.message.id").alias("added_ids"),
+        F.col("messages_deleted.message.id").alias("deleted_ids"), "fetched_at")
+    once = without_repeats(records, ["mailbox", "history_id"], "fetched_at", lookback)
+    append_stream(with_lineage(once, source="mail_history"), f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/log")
