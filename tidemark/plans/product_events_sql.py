@@ -56,11 +56,12 @@ _PATH = r"""CASE WHEN {u} IS NOT NULL THEN COALESCE(NULLIF(regexp_extract({u},
   '^(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)?([^?#]*)', 1), ''), '/') END"""
 
 
-def _with_events(body: str, sessions: bool = False, src: str = "product_events") -> str:
+def with_events(body: str, sessions: bool = False, src: str = "product_events") -> str:
+    """A query over ``ev``, the typed events; ``body`` goes on after its CTE."""
     return "WITH" + _EVENTS.format(src=src) + (_SESSIONS if sessions else "") + body
 
 
-PRODUCT_EVENTS_INGEST = _with_events(r""",
+PRODUCT_EVENTS_INGEST = with_events(r""",
 cp AS (SELECT d.file_name, d.line_number,
          map_from_entries(list({'k': j.key, 'v': CASE WHEN j.type = 'VARCHAR' THEN json_extract_string(j.value, '$')
                                                     WHEN j.type = 'NULL' THEN NULL
@@ -72,13 +73,13 @@ SELECT insert_id, event, event_time, user_id AS distinct_id, browser, os, countr
 FROM ev LEFT JOIN cp ON cp.file_name = ev.file_name AND cp.line_number = ev.line_number
 """)
 
-TRAFFIC_BY_COUNTRY = _with_events(r"""
+TRAFFIC_BY_COUNTRY = with_events(r"""
 SELECT date, country, count(DISTINCT user_id) AS active_users, count(DISTINCT (user_id, session_id)) AS sessions,
        count(*) FILTER (WHERE event_name = 'page viewed') AS page_views
 FROM ev GROUP BY ALL
 """)
 
-USER_ACQUISITION = _with_events(r"""
+USER_ACQUISITION = with_events(r"""
 SELECT date, utm_source AS source, utm_medium AS medium, count(DISTINCT (user_id, session_id)) AS sessions,
        count(DISTINCT user_id) AS active_users,
        count(DISTINCT CASE WHEN date = first_date THEN user_id END) AS new_users,
@@ -86,11 +87,11 @@ SELECT date, utm_source AS source, utm_medium AS medium, count(DISTINCT (user_id
 FROM en GROUP BY ALL
 """, sessions=True)
 
-EVENTS_SUMMARY = _with_events(r"""
+EVENTS_SUMMARY = with_events(r"""
 SELECT date, event_name, count(*) AS event_count, count(DISTINCT user_id) AS active_users FROM ev GROUP BY ALL
 """)
 
-PAGE_PERFORMANCE = _with_events(r""",
+PAGE_PERFORMANCE = with_events(r""",
 v AS (SELECT *, """ + _PATH.format(u="current_url") + r""" AS page_path FROM en WHERE event_name = 'page viewed'),
 pv AS (SELECT date, page_path, page_title, count(*) AS page_views FROM v GROUP BY ALL),
 ss AS (SELECT DISTINCT date, page_path, page_title, user_id, session_id, seconds, engaged FROM v),
@@ -101,14 +102,14 @@ SELECT pv.*, sp.average_session_duration, sp.bounce_rate FROM pv LEFT JOIN sp
  AND sp.page_title IS NOT DISTINCT FROM pv.page_title
 """, sessions=True)
 
-DEVICE_BREAKDOWN = _with_events(r"""
+DEVICE_BREAKDOWN = with_events(r"""
 SELECT date, device_category, browser, count(DISTINCT user_id) AS active_users,
        count(DISTINCT (user_id, session_id)) AS sessions,
        count(DISTINCT CASE WHEN engaged THEN (user_id, session_id) END) / count(DISTINCT (user_id, session_id)) AS engagement_rate
 FROM en GROUP BY ALL
 """, sessions=True)
 
-LANDING_PAGE_PERFORMANCE = _with_events(r"""
+LANDING_PAGE_PERFORMANCE = with_events(r"""
 SELECT session_date AS date, """ + _PATH.format(u="first_url") + r""" AS landing_page,
        count(*) AS sessions, count(DISTINCT s.user_id) AS active_users,
        count(DISTINCT CASE WHEN session_date = f.first_date THEN s.user_id END) AS new_users,
@@ -116,7 +117,7 @@ SELECT session_date AS date, """ + _PATH.format(u="first_url") + r""" AS landing
 FROM sess s LEFT JOIN firsts f ON f.user_id IS NOT DISTINCT FROM s.user_id GROUP BY ALL
 """, sessions=True)
 
-ECOMMERCE_PURCHASES = _with_events(r"""
+ECOMMERCE_PURCHASES = with_events(r"""
 SELECT date, item_name, item_id,
   CAST(COALESCE(sum(CASE WHEN event_name = 'product viewed' THEN COALESCE(quantity, 1) END), 0) AS BIGINT) AS items_viewed,
   CAST(COALESCE(sum(CASE WHEN event_name = 'add to cart' THEN COALESCE(quantity, 1) END), 0) AS BIGINT) AS items_added_to_cart,
@@ -125,19 +126,19 @@ SELECT date, item_name, item_id,
 FROM ev WHERE item_id IS NOT NULL GROUP BY ALL
 """)
 
-PURCHASE_JOURNEY = _with_events(r"""
+PURCHASE_JOURNEY = with_events(r"""
 SELECT date, event_name, count(DISTINCT user_id) AS active_users, count(*) AS event_count FROM ev
 WHERE event_name IN ('session start', 'product viewed', 'add to cart', 'checkout started', 'purchase')
 GROUP BY ALL
 """)
 
-CHECKOUT_JOURNEY = _with_events(r"""
+CHECKOUT_JOURNEY = with_events(r"""
 SELECT date, event_name, count(DISTINCT user_id) AS active_users, count(*) AS event_count FROM ev
 WHERE event_name IN ('add to cart', 'checkout started', 'purchase')
 GROUP BY ALL
 """)
 
-PROMOTIONS_PERFORMANCE = _with_events(r"""
+PROMOTIONS_PERFORMANCE = with_events(r"""
 SELECT date, promotion_name,
   count(*) FILTER (WHERE event_name = 'promotion viewed') AS items_viewed_in_promotion,
   count(*) FILTER (WHERE event_name = 'promotion clicked') AS items_clicked_in_promotion,
@@ -145,28 +146,28 @@ SELECT date, promotion_name,
 FROM ev WHERE promotion_name IS NOT NULL GROUP BY ALL
 """)
 
-USER_RETENTION = _with_events(r"""
+USER_RETENTION = with_events(r"""
 SELECT date, CASE WHEN date = first_date THEN 'new' ELSE 'returning' END AS new_vs_returning,
        count(DISTINCT user_id) AS active_users, count(DISTINCT (user_id, session_id)) AS sessions,
        count(DISTINCT CASE WHEN engaged THEN (user_id, session_id) END) / count(DISTINCT (user_id, session_id)) AS engagement_rate
 FROM en GROUP BY ALL
 """, sessions=True)
 
-DEMOGRAPHIC_DETAILS = _with_events(r"""
+DEMOGRAPHIC_DETAILS = with_events(r"""
 SELECT date, language, country, count(DISTINCT user_id) AS active_users,
        count(DISTINCT CASE WHEN date = first_date THEN user_id END) AS new_users,
        count(DISTINCT CASE WHEN engaged THEN (user_id, session_id) END) AS engaged_sessions
 FROM en GROUP BY ALL
 """, sessions=True)
 
-TECH_DETAILS = _with_events(r"""
+TECH_DETAILS = with_events(r"""
 SELECT date, browser, os AS operating_system, count(DISTINCT user_id) AS active_users,
        count(DISTINCT (user_id, session_id)) AS sessions,
        count(DISTINCT CASE WHEN engaged THEN (user_id, session_id) END) / count(DISTINCT (user_id, session_id)) AS engagement_rate
 FROM en GROUP BY ALL
 """, sessions=True)
 
-CUSTOM_EVENT_REPORT = _with_events(r"""
+CUSTOM_EVENT_REPORT = with_events(r"""
 SELECT date, country, event_name, count(*) AS event_count, count(DISTINCT user_id) AS active_users,
        COALESCE(sum(COALESCE(revenue, 0)), 0) AS revenue
 FROM ev WHERE date BETWEEN DATE '2024-02-01' AND DATE '2024-02-29' AND country IN ('DE', 'FR', 'US')
@@ -180,11 +181,11 @@ FROM {src} GROUP BY ALL
 """
 
 REPORT_RESTATEMENT = r"""
-SELECT * FROM (""" + _with_events(_TRAFFIC.format(src="ev"),
+SELECT * FROM (""" + with_events(_TRAFFIC.format(src="ev"),
                                src="(SELECT * FROM product_events WHERE file_name < 'export/2024-03-21')") + r""")
 WHERE date NOT BETWEEN DATE '2024-03-18' AND DATE '2024-03-20'
 UNION ALL
-SELECT * FROM (""" + _with_events(_TRAFFIC.format(src="ev")) + r""")
+SELECT * FROM (""" + with_events(_TRAFFIC.format(src="ev")) + r""")
 WHERE date BETWEEN DATE '2024-03-18' AND DATE '2024-03-20'
 """
 

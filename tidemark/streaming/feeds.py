@@ -82,11 +82,11 @@ def event_lines(batch: DataFrame):
     return keyed, bad
 
 
-def event_stream(lines: DataFrame, target: str, checkpoint: str,
-                 quarantine: str | None = None) -> StreamingQuery:
+def event_stream(lines: DataFrame, target: str, checkpoint: str, quarantine: str | None = None,
+                 audit: Callable[[DataFrame | None, DataFrame], None] | None = None) -> StreamingQuery:
     """Merge a stream of raw export lines into the event table, one row per
     insert id (its earliest line), across batches and restarts."""
-    return upsert_stream(lines, event_lines, target, checkpoint, EVENT_STATE, quarantine)
+    return upsert_stream(lines, event_lines, target, checkpoint, EVENT_STATE, quarantine, audit=audit)
 
 
 def events_from_state(spark: SparkSession, target: str) -> DataFrame:
