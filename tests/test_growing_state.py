@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import (SLOTS, KeyedState, bucket_of, current_rows, hashed_share, merge_batch,
+from tidemark.operators.merge import (SLOTS, KeyedState, bucket_of, current_rows, dealt, hashed_share, merge_batch,
                                       parent_bucket, rebuild_touched, rebuilt_rows)
 from tidemark.session import scratch_path
 
@@ -56,3 +56,10 @@ def test_any_batching_gives_the_same_rows_while_buckets_split(spark):
                 rebuild_touched(batch, f"{folder}/log", f"{folder}/history", state, lambda df: df, str(i))
         assert sorted(map(tuple, current_rows(spark, f"{folder}/current").select("k", "n").collect())) == want
         assert sorted(map(tuple, rebuilt_rows(spark, f"{folder}/history").select("k", "n").collect())) == sorted(rows)
+
+
+def test_a_task_holds_the_rows_of_one_bucket(spark):
+    state = KeyedState(keys=("a", "b"), order=("a",))
+    rows = spark.range(2000).select((F.col("id") % 50).cast("string").alias("a"), F.col("id").alias("b"))
+    placed = dealt(rows, 2000, state.keys, task_rows=200).select(F.spark_partition_id(), state.bucket_expr(6)).distinct().collect()
+    assert len(placed) == len({task for task, _ in placed}) == 16

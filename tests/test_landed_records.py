@@ -47,6 +47,16 @@ def test_a_repeated_month_changes_neither_table_nor_log(spark):
         assert [r["row_count"] for r in run_log.rejected_rows(spark, folder).collect()] == [1]
 
 
+def test_runs_compare_short_digests_that_tell_all_values_apart(spark):
+    feed = run_log.StoredFeed(None, None, None, ("k",), lambda: [F.col("a"), F.col("b"), F.col("t")])
+    rows = spark.sql("""SELECT * FROM VALUES (1, 'x', null, timestamp'2024-01-01 00:00:00.000001'),
+        (2, null, 'x', timestamp'2024-01-01 00:00:00.000001'), (3, 'x', null, timestamp'2024-01-01 00:00:00.000002'),
+        (4, 'x', null, timestamp'2024-01-01 00:00:00.000001') AS r(k, a, b, t)""")
+    digests = {r["k"]: bytes(r["row"]) for r in feed.published(rows).collect()}
+    assert digests[1] == digests[4] and len(set(digests.values())) == 3
+    assert {len(d) for d in digests.values()} == {32}
+
+
 def test_all_grid_records_are_kept(spark, root):
     landed = spark.read.parquet(f"{root}/landed_records.parquet").where("grid_record IS NOT NULL")
     rows = grid_load.grid_load_ingest(spark, root)

@@ -14,6 +14,10 @@ follows the number of rows, and a merge splits as many buckets as the table
 has outgrown.  So the share of a table that a small batch rewrites falls as
 the table grows, and no merge ever rewrites the whole table to make room.
 
+A merge shuffles its rows once.  Buckets and tasks are told by the same hash of
+the keys, so the task that merges a key also writes its bucket.  The number of
+tasks follows the number of rows, which bounds the memory of each.
+
 Histories (SCD type 2) need a key's whole change list: ``rebuild_touched``
 appends a batch to a change log, rebuilds the touched buckets from the log and
 overwrites them in the target.
@@ -44,6 +48,9 @@ class KeyedState:
     ``order`` names the columns whose tuple decides the winning row per key.
     Rows are spread over buckets of about ``bucket_rows`` rows by a hash of
     their keys, unless ``bucket`` gives an expression for the partition.
+    ``few_per_key`` tells that a batch has few rows of any one key; otherwise
+    they are combined before they meet the stored rows.  A task merges about
+    ``task_rows`` rows.
     """
 
     keys: Sequence[str]
@@ -51,15 +58,26 @@ class KeyedState:
     pick: str = "max"
     bucket_rows: int = 500_000
     bucket: Callable[[], Column] | None = field(default=None)
+    few_per_key: bool = False
+    task_rows: int = 100_000
 
     def slot(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(SLOTS))
+        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(SLOTS))
 
     def bucket_expr(self, count: int) -> Column:
         """The bucket of a row in a table of ``count`` buckets."""
         return self.bucket() if self.bucket is not None else bucket_of(self.slot(), count)
 
 
+def dealt(rows: DataFrame, count: int, keys: Sequence[str], task_rows: int) -> DataFrame:
+    """The ``count`` rows with those of a key together, in tasks of up to about ``task_rows`` rows.
+
+    Spark deals rows by ``hash``, as buckets do.  As the number of tasks is a
+    power of two, each bucket's rows are in few tasks, or each task's in few buckets.
+    """
+    return rows.repartition(1 << (count // task_rows).bit_length(), *keys)
+
+
 def bucket_of(slot: Column, count: int) -> Column:
     """Linear hashing: a slot's remainder by the next power of two, or by half of it if there is no such bucket yet."""
     whole = 1 << (count - 1).bit_length()
@@ -122,20 +140,21 @@ def merge_batch(batch: DataFrame, target: str, state: KeyedState, run: int | Non
     stored = read_if_written(spark, target)
     count = bucket_count(stored) if state.bucket is None else 0
     staged = batch.withColumn(BUCKET, state.bucket_expr(count)).persist()
-    touched, rows, before = _touched(staged), staged, None
+    keys, order = [*state.keys, BUCKET], [F.col(c) for c in state.order]
+    touched, before, size = _touched(staged), None, staged.count()
+    rows = staged if state.few_per_key else latest_per_key(staged, keys, order, pick=state.pick)
     if stored is not None:
         stored = stored.dropna("all", subset=list(state.keys))
         before = stored.where(F.col(BUCKET).isin(list(touched)))
-        rows = before.select(*staged.columns).unionByName(staged)
-    merged = latest_per_key(rows, [*state.keys, BUCKET],
-                            [F.col(c) for c in state.order], pick=state.pick)
+        rows, size = before.select(*staged.columns).unionByName(rows), size + before.count()
+    merged = latest_per_key(dealt(rows, size, state.keys, state.task_rows), keys, order, pick=state.pick, method="window")
     if run is not None:
-        merged = _with_changing_run(merged, before, [*state.keys, BUCKET], run, F.struct(*published))
+        merged = _with_changing_run(merged, before, keys, run, F.struct(*published))
     merged = merged.checkpoint()
     staged.unpersist()
     if audit is not None:
         audit(before, merged)
-    _overwrite_buckets(merged, touched, stored, target, state, count)
+    _overwrite_buckets(merged, touched, stored, target, state, count, by_key=state.bucket is None)
 
 
 def _with_changing_run(merged: DataFrame, stored: DataFrame | None, keys: list[str], run: int,
@@ -162,9 +181,11 @@ def current_rows(spark: SparkSession, target: str, is_delete: str | None = None)
 
 
 def _overwrite_buckets(rows: DataFrame, touched: set, stored: DataFrame | None, target: str, state: KeyedState,
-                       count: int) -> None:
+                       count: int, by_key: bool) -> None:
     """Replace the ``touched`` buckets by checkpointed ``rows``, and split buckets that the table has outgrown.
 
+    With ``by_key``, the rows are dealt by key and are written where they are.
+
     The rows of the touched buckets tell the size of the whole table, because
     hashing fills all buckets alike.
     """
@@ -187,18 +208,21 @@ def _overwrite_buckets(rows: DataFrame, touched: set, stored: DataFrame | None,
         blank = spark.createDataFrame(emptied, f"{BUCKET} {kind}")
         rows = rows.unionByName(blank.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != BUCKET], BUCKET))
-    # Rebalancing gathers small buckets and splits large ones over several tasks.
-    (rows.hint("rebalance", BUCKET).write.mode("overwrite")
+    if not by_key:  # gather small buckets and split large ones over several tasks
+        rows = rows.hint("rebalance", BUCKET)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
 
 
 def rebuild_touched(batch: DataFrame, log: str, target: str, state: KeyedState,
                     build: Callable[[DataFrame], DataFrame], batch_id: str,
-                    audit: Callable[[DataFrame | None, DataFrame], None] | None = None) -> None:
+                    audit: Callable[[DataFrame | None, DataFrame], None] | None = None, by_key: bool = False) -> None:
     """Append ``batch`` to the change log under ``batch_id`` (overwritten on a
     re-run of the same id), then rebuild every bucket it touches from the
     whole log with ``build`` and overwrite those buckets of ``target``.
-    ``audit`` is given the touched buckets' rows before and after, as in ``merge_batch``."""
+    ``audit`` is given the touched buckets' rows before and after, as in ``merge_batch``.
+    ``by_key`` says that ``build`` only brings rows of one key together, so
+    that they are shuffled once; leave it out where a key may have very many."""
     spark = batch.sparkSession
     checkpoint_root(spark)
     stored = read_if_written(spark, target)
@@ -212,7 +236,7 @@ def rebuild_touched(batch: DataFrame, log: str, target: str, state: KeyedState,
     if logged is None or not touched:  # no batch had any row yet, or this one has none
         return
     rows = logged.where(state.bucket_expr(count).isin(list(touched))).drop("batch_id")
-    rebuilt = build(rows).withColumn(BUCKET, state.bucket_expr(count)).checkpoint()
+    rebuilt = build(dealt(rows, rows.count(), state.keys, state.task_rows) if by_key else rows).withColumn(BUCKET, state.bucket_expr(count)).checkpoint()
     before = None
     if stored is not None:
         stored = stored.dropna("all", subset=[c for c in stored.columns if c != BUCKET])
@@ -220,4 +244,4 @@ def rebuild_touched(batch: DataFrame, log: str, target: str, state: KeyedState,
         rebuilt = rebuilt.select(*stored.columns)
     if audit is not None:
         audit(before, rebuilt)
-    _overwrite_buckets(rebuilt, touched, stored, target, state, count)
+    _overwrite_buckets(rebuilt, touched, stored, target, state, count, by_key and state.bucket is None)

@@ -43,10 +43,11 @@ class StoredFeed:
     is_delete: str | None = None
 
     def published(self, stored: DataFrame) -> DataFrame:
-        """The keys of the published rows and a ``row`` that is equal if all their values are."""
+        """The keys of the published rows and a digest ``row`` of all their values, nulls included."""
         if self.is_delete is not None:
             stored = stored.where(~F.coalesce(F.col(self.is_delete), F.lit(False)))
-        return stored.select(*self.keys, F.struct(*self.values()).alias("row"))
+        text = F.to_json(F.struct(*self.values()), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        return stored.select(*self.keys, F.unhex(F.sha2(text, 256)).alias("row"))
 
 
 def keep_current(accepted: DataFrame, path: str, run: str, audit: Audit, state: KeyedState) -> None:
@@ -55,7 +56,7 @@ def keep_current(accepted: DataFrame, path: str, run: str, audit: Audit, state:
 
 def keep_history(accepted: DataFrame, path: str, run: str, audit: Audit, state: KeyedState,
                  build: Callable[[DataFrame], DataFrame]) -> None:
-    rebuild_touched(accepted, f"{path}-changes", path, state, build, run, audit)
+    rebuild_touched(accepted, f"{path}-changes", path, state, build, run, audit, by_key=True)
 
 
 def keep_listing(accepted: DataFrame, path: str, run: str, audit: Audit, version: str) -> None:

@@ -27,10 +27,11 @@ CHAT_STATE = chat.MESSAGE_STATE
 # Series rows are bucketed by the day of their timestamp: late reads rewrite
 # only the days they touch.
 SERIES_STATE = KeyedState(keys=(historian.KEY, historian.TIME), order=historian.SERIES_ORDER,
-                          bucket=lambda: F.to_date(historian.TIME))
+                          bucket=lambda: F.to_date(historian.TIME), few_per_key=True,
+                          task_rows=500_000)
 # The earliest (file, line) of an event wins; lines without an insert id are
 # keyed by their own position.
-EVENT_STATE = KeyedState(keys=("event_key",), order=("file_name", "line_number"), pick="min")
+EVENT_STATE = KeyedState(keys=("event_key",), order=("file_name", "line_number"), pick="min", few_per_key=True)
 
 
 def crm_upsert_stream(changes: DataFrame, target: str, checkpoint: str,
