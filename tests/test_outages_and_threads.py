@@ -37,6 +37,15 @@ def test_late_reads_split_join_and_remove_outages(spark):
     assert read("2024-01-11", *[(t, "1") for t in ("2 10:00", "2 11:00", "3 10:00", "4 10:00")]) == [(6, None, 1, None)]
 
 
+def test_runs_of_points_are_joined_with_one_sort(spark):
+    series = spark.sql("""SELECT 'tag' AS tag_webid, timestamp_seconds(id * 60) AS timestamp, id % 3 > 0 AS good,
+        CAST(id AS double) AS value, CAST(null AS string) AS state FROM range(9)""")
+    runs = O.point_runs(series)
+    assert runs._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 0
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert [(r["usable"], r["point_count"]) for r in runs.orderBy("started_at").collect()] == [(False, 1), (True, 2)] * 3
+
+
 def test_threads_empty_and_return(spark):
     base = scratch_path(spark, "mail-threads")
     one = "message: struct<id: string, thread_id: string, label_ids: array<string>>"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.merge import dealt
 from tidemark.plans.historian import KEY, TIME, series_columns
 from tidemark.session import scratch_path
 from tidemark.streaming.feeds import series_stream
@@ -47,13 +48,20 @@ def point_runs(series: DataFrame) -> DataFrame:
 
 
 def _joined(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join adjoining runs of one kind within each of ``keys``."""
+    """Join adjoining runs of one kind within each of ``keys``.
+
+    The rows are sorted once: a joined run takes its start from its first row
+    and its number of points from the running totals at its first and last.
+    """
     order = Window.partitionBy(*keys).orderBy("started_at")
-    begins = ~F.lag("usable").over(order).eqNullSafe(F.col("usable"))
-    return runs.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(order)).groupBy(
-        *keys, "_run", "usable").agg(
-        F.min_by("first_state", "started_at").alias("first_state"), F.sum("point_count").alias("point_count"),
-        F.min("started_at").alias("started_at")).drop("_run")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edges = dealt(runs, runs.count(), keys, task_rows=500_000).withColumns({
+        "_begins": ~F.lag("usable").over(order).eqNullSafe(F.col("usable")),
+        "_ends": ~F.lead("usable").over(order).eqNullSafe(F.col("usable")),
+        "_total": F.sum("point_count").over(so_far)}).where("_begins OR _ends")
+    last = F.when(F.col("_ends"), F.col("_total")).otherwise(F.lead("_total").over(order))
+    return edges.withColumn("_last", last).where("_begins").withColumn(
+        "point_count", F.col("_last") - F.col("_total") + F.col("point_count")).drop("_begins", "_ends", "_total", "_last")
 
 
 def outages(runs: DataFrame) -> DataFrame:
